@@ -9,7 +9,7 @@ from linetally.operators.aggregate import (
     sum_by_key,
 )
 from linetally.operators.heavy_hitters import frequent_items
-from linetally.operators.malformed import enforce
+from linetally.operators.malformed import emit
 from linetally.operators.ordering import (
     sort_by_count,
     sort_by_key,
@@ -36,7 +36,7 @@ __all__ = [
     "MISSING_READING",
     "count_by_key",
     "drop_missing",
-    "enforce",
+    "emit",
     "extremes_by_key",
     "frequent_items",
     "malformed_access_lines",

@@ -5,9 +5,12 @@ that names the line. ``"drop"`` skips the line; the same lines can be listed
 for quarantine with the ``malformed_*`` reports, and the parsed rows and the
 malformed rows together cover every input row exactly once.
 
-The check is a filter, not a projected column: Catalyst prunes unused columns,
-so an error raised inside a column could vanish from a plan that only counts
-rows, while a filter always runs.
+The parsed row is emitted by a generator (``inline`` over a one-element or
+empty array) that also holds the check. A generator decides how many rows
+there are, so Catalyst never prunes the check away, even in a plan that only
+counts rows; and unlike a filter on parsed columns it is not pushed below the
+projection that splits the line, which would repeat the split once per field
+the check reads.
 """
 
 from __future__ import annotations
@@ -37,17 +40,30 @@ def describe_line(df: DataFrame) -> Column:
     return F.concat(*parts)
 
 
-def enforce(df: DataFrame, ok: Column, on_malformed: str, line: Column) -> DataFrame:
-    """Keep rows where ``ok``; for the others drop them or raise naming ``line``."""
+def emit(
+    df: DataFrame, ok: Column, columns: Sequence[Column], on_malformed: str, line: Column
+) -> DataFrame:
+    """One row of ``columns`` per row of ``df`` where ``ok``.
+
+    Other rows are dropped (``"drop"``) or stop the job with an error naming
+    ``line`` (``"fail"``). ``columns`` must be named (aliased) expressions.
+    """
     check_policy(on_malformed)
     good = F.coalesce(ok, F.lit(False))
+    one_row = F.array(F.struct(*columns))
     if on_malformed == "drop":
-        return df.where(good)
-    return df.where(
-        F.when(good, F.lit(True)).otherwise(
+        rows = F.when(good, one_row)
+    else:
+        rows = F.when(good, one_row).otherwise(
             F.raise_error(F.concat(F.lit("malformed line "), line))
         )
-    )
+    return df.select(F.inline(rows))
+
+
+def rejected(df: DataFrame, ok: Column, columns: Sequence[Column]) -> DataFrame:
+    """One row of ``columns`` per row of ``df`` where ``ok`` is false or NULL."""
+    bad = ~F.coalesce(ok, F.lit(False))
+    return df.select(F.inline(F.when(bad, F.array(F.struct(*columns)))))
 
 
 def carried(df: DataFrame, keep: Sequence[str]) -> list[str]:

@@ -66,13 +66,16 @@ def with_position(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [*order, *tiebreak]
-    ranged = (
-        df.repartitionByRange(parts, *key)
-        .sortWithinPartitions(*key)
+    ranged = df.repartitionByRange(parts, *key)
+    # Counting needs only each row's partition, not the sorted order.
+    sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    ordered = (
+        ranged.sortWithinPartitions(*key)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window without PARTITION BY is fine here.
     starts = sizes.select(
         "_part",
@@ -82,7 +85,7 @@ def with_position(
         ).alias("_start"),
     )
     row_in_part = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    numbered = ranged.join(F.broadcast(starts), "_part").withColumn(
+    numbered = ordered.join(F.broadcast(starts), "_part").withColumn(
         name, (F.col("_start") + row_in_part + F.lit(1)).cast("long")
     )
     return numbered.drop("_rid", "_part", "_start").sortWithinPartitions(name)

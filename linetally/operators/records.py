@@ -35,7 +35,7 @@ from linetally.functions import (
     nth_field,
     unsigned_zero,
 )
-from linetally.operators.malformed import carried, describe_line, enforce
+from linetally.operators.malformed import carried, describe_line, emit, rejected
 
 LINE_KEYS = ("path", "line_offset")
 
@@ -47,6 +47,23 @@ MISSING_FULL_READING = 9999.9
 VALUE = F.col("value")
 
 
+def _parse(
+    df: DataFrame,
+    ok: Column,
+    fields: dict[str, Column],
+    keep: Sequence[str],
+    on_malformed: str,
+) -> DataFrame:
+    columns = [F.col(name) for name in carried(df, keep)]
+    columns += [expr.alias(name) for name, expr in fields.items()]
+    return emit(df, ok, columns, on_malformed, describe_line(df))
+
+
+def _malformed(df: DataFrame, ok: Column) -> DataFrame:
+    columns = [F.col(name) for name in carried(df, LINE_KEYS)] + [VALUE]
+    return rejected(df, ok, columns)
+
+
 # access log ------------------------------------------------------------------
 
 def _access_fields() -> tuple[Column, dict[str, Column]]:
@@ -63,16 +80,13 @@ def parse_access_log(
 ) -> DataFrame:
     """Login log lines to ``user_name, access_date`` (plus ``keep`` columns)."""
     ok, fields = _access_fields()
-    checked = enforce(lines, ok, on_malformed, describe_line(lines))
-    return checked.select(
-        *carried(lines, keep), *[expr.alias(name) for name, expr in fields.items()]
-    )
+    return _parse(lines, ok, fields, keep, on_malformed)
 
 
 def malformed_access_lines(lines: DataFrame) -> DataFrame:
     """Login log lines that :func:`parse_access_log` cannot parse, verbatim."""
     ok, _ = _access_fields()
-    return lines.where(~ok).select(*carried(lines, LINE_KEYS), "value")
+    return _malformed(lines, ok)
 
 
 # count tables ---------------------------------------------------------------
@@ -90,16 +104,13 @@ def parse_counts(
 ) -> DataFrame:
     """Stored ``key<TAB>count`` lines to ``key, cnt BIGINT`` (plus ``keep``)."""
     ok, fields = _count_fields()
-    checked = enforce(lines, ok, on_malformed, describe_line(lines))
-    return checked.select(
-        *carried(lines, keep), *[expr.alias(name) for name, expr in fields.items()]
-    )
+    return _parse(lines, ok, fields, keep, on_malformed)
 
 
 def malformed_count_lines(lines: DataFrame) -> DataFrame:
     """Stored count lines that :func:`parse_counts` cannot parse, verbatim."""
     ok, _ = _count_fields()
-    return lines.where(~ok).select(*carried(lines, LINE_KEYS), "value")
+    return _malformed(lines, ok)
 
 
 # station summaries ------------------------------------------------------------
@@ -155,17 +166,14 @@ def parse_observations(
     ok, fields = _observation_fields()
     if not with_station:
         fields.pop("station")
-    checked = enforce(split, ok, on_malformed, describe_line(split))
-    return checked.select(
-        *carried(lines, keep), *[expr.alias(name) for name, expr in fields.items()]
-    )
+    return _parse(split, ok, fields, keep, on_malformed)
 
 
 def malformed_observation_lines(lines: DataFrame) -> DataFrame:
     """Station summary lines that :func:`parse_observations` cannot parse."""
     split = _split_fields(lines, LINE_KEYS, WHITESPACE_RUN)
     ok, _ = _observation_fields()
-    return split.where(~ok).select(*carried(lines, LINE_KEYS), "value")
+    return _malformed(split, ok)
 
 
 def _full_reading(field: Column) -> tuple[Column, Column]:
@@ -185,13 +193,8 @@ def parse_observations_full_precision(
     high_ok, high = _full_reading(_field(17))
     low_ok, low = _full_reading(_field(18))
     ok = VALUE.isNotNull() & (F.size("_fields") >= 19) & (F.length(_field(2)) >= 4) & high_ok & low_ok
-    checked = enforce(split, ok, on_malformed, describe_line(split))
-    return checked.select(
-        *carried(lines, keep),
-        F.substring(_field(2), 1, 4).alias("year"),
-        high.alias("high"),
-        low.alias("low"),
-    )
+    fields = {"year": F.substring(_field(2), 1, 4), "high": high, "low": low}
+    return _parse(split, ok, fields, keep, on_malformed)
 
 
 # yearly records ---------------------------------------------------------------
@@ -218,14 +221,11 @@ def parse_extremes(
     """Stored ``year max min`` lines to typed rows at full precision, unfiltered."""
     split = _split_fields(lines, keep, WHITESPACE_CHAR)
     ok, fields = _extreme_fields()
-    checked = enforce(split, ok, on_malformed, describe_line(split))
-    return checked.select(
-        *carried(lines, keep), *[expr.alias(name) for name, expr in fields.items()]
-    )
+    return _parse(split, ok, fields, keep, on_malformed)
 
 
 def malformed_extreme_lines(lines: DataFrame) -> DataFrame:
     """Stored yearly record lines that :func:`parse_extremes` cannot parse."""
     split = _split_fields(lines, LINE_KEYS, WHITESPACE_CHAR)
     ok, _ = _extreme_fields()
-    return split.where(~ok).select(*carried(lines, LINE_KEYS), "value")
+    return _malformed(split, ok)
