@@ -45,16 +45,17 @@ def counters_for(error: float) -> int:
     return max(1, math.ceil(1.0 / error) - 1)
 
 
-def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
-    merged = summary.add(counts, fill_value=0) if len(summary) else counts
-    if len(merged) <= k:
-        return merged
-    cut = merged.nlargest(k + 1).iloc[-1]
-    reduced = merged - cut
-    return reduced[reduced > 0]
-
-
 def _summaries(col: str, k: int):
+    # Everything the tasks run is defined in here, so the function is shipped
+    # by value and executors need only pandas, not this package.
+    def fold(summary: pd.Series, counts: pd.Series) -> pd.Series:
+        merged = summary.add(counts, fill_value=0) if len(summary) else counts
+        if len(merged) <= k:
+            return merged
+        cut = merged.nlargest(k + 1).iloc[-1]
+        reduced = merged - cut
+        return reduced[reduced > 0]
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         seen = 0
@@ -62,7 +63,7 @@ def _summaries(col: str, k: int):
             items = batch[col].dropna()
             seen += len(items)
             if len(items):
-                summary = _fold(summary, items.value_counts(sort=False), k)
+                summary = fold(summary, items.value_counts(sort=False))
         rows = pd.DataFrame(
             {"item": summary.index.astype(object), "est": summary.to_numpy(dtype="int64"), "seen": 0}
         )
