@@ -44,7 +44,8 @@ MISSING_READING = 999.0
 # The missing-temperature marker as written in a station summary.
 MISSING_FULL_READING = 9999.9
 
-VALUE = F.col("value")
+def _value() -> Column:
+    return F.col("value")
 
 
 def _parse(
@@ -60,15 +61,15 @@ def _parse(
 
 
 def _malformed(df: DataFrame, ok: Column) -> DataFrame:
-    columns = [F.col(name) for name in carried(df, LINE_KEYS)] + [VALUE]
+    columns = [F.col(name) for name in carried(df, LINE_KEYS)] + [_value()]
     return rejected(df, ok, columns)
 
 
 # access log ------------------------------------------------------------------
 
 def _access_fields() -> tuple[Column, dict[str, Column]]:
-    line = F.rtrim(VALUE, F.lit(","))
-    ok = VALUE.isNotNull() & (F.instr(line, ",") > 0)
+    line = F.rtrim(_value(), F.lit(","))
+    ok = _value().isNotNull() & (F.instr(line, ",") > 0)
     return ok, {
         "user_name": nth_field(line, ",", 0),
         "access_date": nth_field(line, ",", 1),
@@ -92,10 +93,10 @@ def malformed_access_lines(lines: DataFrame) -> DataFrame:
 # count tables ---------------------------------------------------------------
 
 def _count_fields() -> tuple[Column, dict[str, Column]]:
-    line = F.rtrim(VALUE, F.lit("\t"))
+    line = F.rtrim(_value(), F.lit("\t"))
     text = nth_field(line, "\t", 1)
     cnt = text.try_cast("long")
-    ok = VALUE.isNotNull() & (F.instr(line, "\t") > 0) & is_signed_integer(text) & cnt.isNotNull()
+    ok = _value().isNotNull() & (F.instr(line, "\t") > 0) & is_signed_integer(text) & cnt.isNotNull()
     return ok, {"key": nth_field(line, "\t", 0), "cnt": cnt}
 
 
@@ -119,7 +120,7 @@ def _split_fields(lines: DataFrame, keep: Sequence[str], pattern: str) -> DataFr
     # The split is projected once; later expressions read the array column, so
     # Catalyst keeps a single split per line instead of one per field used.
     return lines.select(
-        *carried(lines, keep), "value", F.split(java_trim(VALUE), pattern).alias("_fields")
+        *carried(lines, keep), "value", F.split(java_trim(_value()), pattern).alias("_fields")
     )
 
 
@@ -137,7 +138,7 @@ def _observation_fields() -> tuple[Column, dict[str, Column]]:
     high_ok, high = _prefix_reading(_field(17))
     low_ok, low = _prefix_reading(_field(18))
     ok = (
-        VALUE.isNotNull()
+        _value().isNotNull()
         & (F.size("_fields") >= 19)
         & (F.length(_field(2)) >= 4)
         & high_ok
@@ -192,7 +193,7 @@ def parse_observations_full_precision(
     split = _split_fields(lines, keep, WHITESPACE_RUN)
     high_ok, high = _full_reading(_field(17))
     low_ok, low = _full_reading(_field(18))
-    ok = VALUE.isNotNull() & (F.size("_fields") >= 19) & (F.length(_field(2)) >= 4) & high_ok & low_ok
+    ok = _value().isNotNull() & (F.size("_fields") >= 19) & (F.length(_field(2)) >= 4) & high_ok & low_ok
     fields = {"year": F.substring(_field(2), 1, 4), "high": high, "low": low}
     return _parse(split, ok, fields, keep, on_malformed)
 
@@ -203,7 +204,7 @@ def _extreme_fields() -> tuple[Column, dict[str, Column]]:
     # After trimming the last field is never empty, so no trailing empty field
     # can occur; adjacent separators give an empty, malformed field.
     ok = (
-        VALUE.isNotNull()
+        _value().isNotNull()
         & (F.size("_fields") >= 3)
         & is_decimal_literal(_field(1))
         & is_decimal_literal(_field(2))
