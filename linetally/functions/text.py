@@ -37,15 +37,18 @@ def java_trim(col: Column) -> Column:
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
+# One word: a maximal run of characters that are not word separators.
+WORD = "[^ \\t\\n\\r\\f]+"
+
+
 def words(col: Column) -> Column:
     """Array of the words of ``col``: maximal runs of non-separator characters.
 
-    Separators are first mapped to a space and the line is split at single
-    spaces, then empty strings are removed, so runs of separators and leading
-    or trailing ones give no empty word. A NULL line gives NULL (no words).
+    Runs of separators and leading or trailing ones give no empty word; a NULL
+    line gives NULL (no words). Extracting the matches was measured faster
+    than splitting and removing empty strings.
     """
-    spaced = F.translate(col, "\t\n\r\f", "    ")
-    return F.filter(F.split(spaced, " "), lambda word: word != "")
+    return F.regexp_extract_all(col, F.lit(WORD), 0)
 
 
 def nth_field(col: Column, sep: str, n: int) -> Column:

@@ -12,11 +12,12 @@ exact count, and reporting every item whose estimate reaches
 none with ``cnt < (support - error) * N``. These bounds always hold; nothing
 is sampled.
 
-The per-task summary is the only Python step: Arrow batches arrive in pandas,
-each batch is counted with ``value_counts`` and folded into the summary with
-the mergeable-summary rule (add counters, subtract the (k+1)-th largest value,
-keep the positive ones). Each task emits at most ``k`` rows, so the shuffle
-carries at most ``k`` rows per task whatever the input size.
+The per-task summary is the only Python step, and it stays in Arrow's C++
+kernels: each Arrow batch is counted with ``value_counts`` and folded into the
+summary with the mergeable-summary rule (add counters, subtract the (k+1)-th
+largest value, keep the positive ones); no Python object is made per item.
+Each task emits at most ``k`` rows, so the shuffle carries at most ``k`` rows
+per task whatever the input size.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,31 +47,42 @@ def counters_for(error: float) -> int:
     return max(1, math.ceil(1.0 / error) - 1)
 
 
-def _summaries(col: str, k: int):
+def _summaries(k: int):
     # Everything the tasks run is defined in here, so the function is shipped
-    # by value and executors need only pandas, not this package.
-    def fold(summary: pd.Series, counts: pd.Series) -> pd.Series:
-        merged = summary.add(counts, fill_value=0) if len(summary) else counts
-        if len(merged) <= k:
-            return merged
-        cut = merged.nlargest(k + 1).iloc[-1]
-        reduced = merged - cut
-        return reduced[reduced > 0]
+    # by value and executors need only pyarrow, not this package.
+    def fold(items: pa.Array, counts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        table = pa.table({"item": items, "est": counts}).group_by("item").aggregate([("est", "sum")])
+        items, counts = table["item"].combine_chunks(), table["est_sum"].combine_chunks()
+        if len(counts) <= k:
+            return items, counts
+        cut = pc.min(pc.take(counts, pc.select_k_unstable(pa.table({"c": counts}), k + 1, [("c", "descending")]))).as_py()
+        reduced = pc.subtract(counts, cut)
+        keep = pc.greater(reduced, 0)
+        return pc.filter(items, keep), pc.filter(reduced, keep)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = pa.array([], pa.string())
+        counts = pa.array([], pa.int64())
         seen = 0
         for batch in batches:
-            items = batch[col].dropna()
-            seen += len(items)
-            if len(items):
-                summary = fold(summary, items.value_counts(sort=False))
-        rows = pd.DataFrame(
-            {"item": summary.index.astype(object), "est": summary.to_numpy(dtype="int64"), "seen": 0}
-        )
+            column = pc.drop_null(batch.column(0)).cast(pa.string())
+            seen += len(column)
+            if len(column) == 0:
+                continue
+            batch_counts = pc.value_counts(column)
+            items, counts = fold(
+                pa.concat_arrays([items, batch_counts.field("values")]),
+                pa.concat_arrays([counts, batch_counts.field("counts")]),
+            )
         # One extra row per task carries the number of items the task saw.
-        total = pd.DataFrame({"item": [None], "est": [0], "seen": [seen]})
-        yield pd.concat([rows, total], ignore_index=True)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([items, pa.array([None], pa.string())]),
+                pa.concat_arrays([counts, pa.array([0], pa.int64())]),
+                pa.concat_arrays([pa.array([0] * len(items), pa.int64()), pa.array([seen], pa.int64())]),
+            ],
+            names=["item", "est", "seen"],
+        )
 
     return summarise
 
@@ -86,7 +99,7 @@ def frequent_items(
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = counters_for(error)
-    partial = df.select(col).mapInPandas(_summaries(col, k), _SUMMARY_SCHEMA)
+    partial = df.select(col).mapInArrow(_summaries(k), _SUMMARY_SCHEMA)
     totals = partial.groupBy("item").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
     n_items = totals.where(F.col("item").isNull()).select(F.col("seen").alias("_n"))
     threshold = (F.lit(support) - F.lit(error)) * F.col("_n")
