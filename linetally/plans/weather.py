@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.operators import (
     MISSING_FULL_READING,
@@ -110,6 +111,13 @@ WHERE reading <> 9999.9
 GROUP BY year ORDER BY year
 """
 
+YEARLY_STATION_COVERAGE_SQL = rf"""
+SELECT year, count(DISTINCT station) AS stations, count(*) AS days,
+       count(*) FILTER (WHERE CAST(high_text AS DOUBLE) = 999.0) AS missing_highs,
+       count(*) FILTER (WHERE CAST(low_text AS DOUBLE) = 999.0) AS missing_lows
+FROM ({OBSERVATION_FIELDS_SQL}) WHERE ok GROUP BY year ORDER BY year
+"""
+
 EXPORT_YEARLY_RECORDS_SQL = rf"""
 SELECT row_number() OVER (ORDER BY year) AS pos,
        year || chr(9) || CAST(max_temp AS VARCHAR) || chr(9) || CAST(min_temp AS VARCHAR) AS value
@@ -168,6 +176,24 @@ def years_by_extremes(
     return with_position(extremes, list(by)).select("pos", "year", "max_temp", "min_temp")
 
 
+def yearly_station_coverage(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
+    """``year, stations, days, missing_highs, missing_lows``, in year order.
+
+    How much data stands behind each yearly extreme: the number of distinct
+    stations and of well-formed daily lines in the year, and how many of
+    those lines have a missing high or low reading.
+    """
+    observations = parse_observations(lines, on_malformed, keep=(), with_station=True)
+    missing = F.lit(MISSING_READING)
+    coverage = observations.groupBy("year").agg(
+        F.count_distinct("station").alias("stations"),
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("high") == missing, True)).alias("missing_highs"),
+        F.count(F.when(F.col("low") == missing, True)).alias("missing_lows"),
+    )
+    return sort_by_key(coverage, "year")
+
+
 def export_yearly_records(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``pos, value``: ``year<TAB>max<TAB>min`` text lines in year order.
 
@@ -221,6 +247,12 @@ def years_by_extremes_report(spark: SparkSession, folder: str, on_malformed: str
     return years_by_extremes(_lines(spark, folder), on_malformed)
 
 
+def yearly_station_coverage_report(
+    spark: SparkSession, folder: str, on_malformed: str = "drop"
+) -> DataFrame:
+    return yearly_station_coverage(_lines(spark, folder), on_malformed)
+
+
 def export_yearly_records_report(
     spark: SparkSession, folder: str, on_malformed: str = "drop"
 ) -> DataFrame:

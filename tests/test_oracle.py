@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from linetally.plans import access, counts, extremes, weather, words
+from linetally.plans import access, counts, extremes, quality, weather, words
 
 TABLES = ("text_lines", "access_log_lines", "count_lines", "weather_lines", "extreme_lines", "documents")
 
@@ -49,6 +49,8 @@ CASES = {
     "malformed_extreme_lines": (extremes.malformed_extreme_lines_report, extremes.MALFORMED_EXTREME_LINES_SQL),
     "sort_extremes": (extremes.sort_extremes_report, extremes.SORT_EXTREMES_SQL),
     "merge_yearly_records": (extremes.merge_yearly_records_report, extremes.MERGE_YEARLY_RECORDS_SQL),
+    "yearly_station_coverage": (weather.yearly_station_coverage_report, weather.YEARLY_STATION_COVERAGE_SQL),
+    "duplicate_deliveries": (quality.duplicate_deliveries_report, quality.DUPLICATE_DELIVERIES_SQL),
 }
 
 # Reports whose rows come in a defined order.
