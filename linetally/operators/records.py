@@ -77,11 +77,18 @@ def _access_fields() -> tuple[Column, dict[str, Column]]:
 
 
 def parse_access_log(
-    lines: DataFrame, on_malformed: str = "fail", keep: Sequence[str] = LINE_KEYS
+    lines: DataFrame,
+    on_malformed: str = "fail",
+    keep: Sequence[str] = LINE_KEYS,
+    fields: Sequence[str] = ("user_name", "access_date"),
 ) -> DataFrame:
-    """Login log lines to ``user_name, access_date`` (plus ``keep`` columns)."""
-    ok, fields = _access_fields()
-    return _parse(lines, ok, fields, keep, on_malformed)
+    """Login log lines to ``user_name, access_date`` (plus ``keep`` columns).
+
+    ``fields`` picks the parsed fields to return; a job that needs only the
+    date does not extract the user name.
+    """
+    ok, exprs = _access_fields()
+    return _parse(lines, ok, {name: exprs[name] for name in fields}, keep, on_malformed)
 
 
 def malformed_access_lines(lines: DataFrame) -> DataFrame:

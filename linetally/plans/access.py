@@ -65,8 +65,8 @@ GROUP BY user_name, access_date ORDER BY user_name, access_date
 
 def daily_access_count(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``access_date, cnt``: login lines per date, in date order."""
-    dates = parse_access_log(lines, on_malformed, keep=())
-    return sort_by_key(count_by_key(dates.select("access_date"), "access_date"), "access_date")
+    dates = parse_access_log(lines, on_malformed, keep=(), fields=["access_date"])
+    return sort_by_key(count_by_key(dates, "access_date"), "access_date")
 
 
 def days_by_traffic(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
@@ -75,14 +75,14 @@ def days_by_traffic(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     One plan for what otherwise takes two jobs and a file in between: the
     daily count, then the sort by count.
     """
-    dates = parse_access_log(lines, on_malformed, keep=())
-    counts = count_by_key(dates.select("access_date"), "access_date")
+    dates = parse_access_log(lines, on_malformed, keep=(), fields=["access_date"])
+    counts = count_by_key(dates, "access_date")
     return with_position(counts, ["cnt", "access_date"]).select("pos", "access_date", "cnt")
 
 
 def access_count_by_user(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``user_name, cnt``: login lines per verbatim user name, in name order."""
-    users = parse_access_log(lines, on_malformed, keep=()).select("user_name")
+    users = parse_access_log(lines, on_malformed, keep=(), fields=["user_name"])
     return sort_by_key(count_by_key(users, "user_name"), "user_name")
 
 

@@ -98,7 +98,7 @@ def fold_new_lines(
 
 def daily_counts(lines: DataFrame) -> DataFrame:
     """``access_date, cnt`` of a batch of login lines, malformed lines skipped."""
-    return count_by_key(parse_access_log(lines, "drop", keep=()).select("access_date"), "access_date")
+    return count_by_key(parse_access_log(lines, "drop", keep=(), fields=["access_date"]), "access_date")
 
 
 def key_sums(lines: DataFrame) -> DataFrame:
