@@ -35,7 +35,6 @@ _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType()),
         T.StructField("est", T.LongType()),
-        T.StructField("seen", T.LongType()),
     ]
 )
 
@@ -55,7 +54,8 @@ def _summaries(k: int):
         items, counts = table["item"].combine_chunks(), table["est_sum"].combine_chunks()
         if len(counts) <= k:
             return items, counts
-        cut = pc.min(pc.take(counts, pc.select_k_unstable(pa.table({"c": counts}), k + 1, [("c", "descending")]))).as_py()
+        top = pc.select_k_unstable(pa.table({"c": counts}), k + 1, [("c", "descending")])
+        cut = pc.min(pc.take(counts, top)).as_py()
         reduced = pc.subtract(counts, cut)
         keep = pc.greater(reduced, 0)
         return pc.filter(items, keep), pc.filter(reduced, keep)
@@ -63,10 +63,8 @@ def _summaries(k: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = pa.array([], pa.string())
         counts = pa.array([], pa.int64())
-        seen = 0
         for batch in batches:
             column = pc.drop_null(batch.column(0)).cast(pa.string())
-            seen += len(column)
             if len(column) == 0:
                 continue
             batch_counts = pc.value_counts(column)
@@ -74,15 +72,7 @@ def _summaries(k: int):
                 pa.concat_arrays([items, batch_counts.field("values")]),
                 pa.concat_arrays([counts, batch_counts.field("counts")]),
             )
-        # One extra row per task carries the number of items the task saw.
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.concat_arrays([items, pa.array([None], pa.string())]),
-                pa.concat_arrays([counts, pa.array([0], pa.int64())]),
-                pa.concat_arrays([pa.array([0] * len(items), pa.int64()), pa.array([seen], pa.int64())]),
-            ],
-            names=["item", "est", "seen"],
-        )
+        yield pa.RecordBatch.from_arrays([items, counts], names=["item", "est"])
 
     return summarise
 
@@ -99,14 +89,13 @@ def frequent_items(
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = counters_for(error)
-    partial = df.select(col).mapInArrow(_summaries(k), _SUMMARY_SCHEMA)
-    totals = partial.groupBy("item").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
-    n_items = totals.where(F.col("item").isNull()).select(F.col("seen").alias("_n"))
-    threshold = (F.lit(support) - F.lit(error)) * F.col("_n")
-    # n_items has exactly one row, so the cross product is a broadcast of one row.
-    return (
-        totals.where(F.col("item").isNotNull())
-        .join(F.broadcast(n_items), how="cross")
-        .where((F.col("est") >= threshold) & (F.col("est") > 0))
-        .select(F.col("item").alias(col), F.col("est").cast("long").alias(name))
+    items = df.select(col)
+    partial = items.mapInArrow(_summaries(k), _SUMMARY_SCHEMA)
+    totals = partial.groupBy("item").agg(F.sum("est").alias("est"))
+    # N, the number of items, is a scalar subquery counted in the JVM; Spark
+    # runs it once and uses the value as a constant in the filter.
+    n_items = items.select(F.count(col)).scalar()
+    threshold = (F.lit(support) - F.lit(error)) * n_items
+    return totals.where((F.col("est") >= threshold) & (F.col("est") > 0)).select(
+        F.col("item").alias(col), F.col("est").cast("long").alias(name)
     )
