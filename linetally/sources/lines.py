@@ -112,9 +112,13 @@ def land_raw_lines(
         F.sum("_bytes").over(in_split.rowsBetween(Window.unboundedPreceding, -1)),
     ).join(split_starts, ["_file", "_split"])
 
-    relative = F.regexp_replace(
-        F.regexp_replace("_file", r"^file:(//)?", ""), "^" + _regex_literal(_strip_scheme(base)) + "/", ""
-    )
+    # File paths come as URIs: drop scheme and authority, take the part below
+    # the root, and undo the percent-encoding ('+' is literal in a path).
+    prefix = _root_path(spark, base).rstrip("/") + "/"
+    file_path = F.regexp_replace("_file", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    below_root = F.substring(file_path, len(prefix) + 1, 1 << 30)
+    encoded = F.when(file_path.startswith(prefix), below_root).otherwise(file_path)
+    relative = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
     stamp = F.col("_mtime") if landed_at is None else F.lit(landed_at).cast("timestamp")
     return lines.select(
         relative.alias("path"),
@@ -124,12 +128,9 @@ def land_raw_lines(
     )
 
 
-def _strip_scheme(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
-
-
-def _regex_literal(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
+def _root_path(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded path part of ``path`` on its file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toUri().getRawPath()
