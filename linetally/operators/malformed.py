@@ -1,7 +1,7 @@
 """What a job does with a line it cannot parse.
 
-``"fail"`` matches a MapReduce mapper that throws: the job stops with an error
-that names the line. ``"drop"`` skips the line; the same lines can be listed
+``"fail"`` stops the job with an error that names the line, so no result is
+written from input that was not fully understood. ``"drop"`` skips the line; the same lines can be listed
 for quarantine with the ``malformed_*`` reports, and the parsed rows and the
 malformed rows together cover every input row exactly once.
 

@@ -2,7 +2,7 @@
 
 Files are sometimes delivered more than once, so a line table can hold every
 line of a file twice, identical in all columns. The counting jobs count such
-copies again, as the original jobs over the landed files would. This report
+copies again, as a count over the landed files does. This report
 finds the files concerned so that a data team can see how much of a count
 comes from repeated deliveries.
 """

@@ -8,7 +8,7 @@ A line table has one row per line of a landed file:
 * ``landed_at``: when the file landed, the same for all lines of a file.
 
 Several inputs are always read as one bag (UNION ALL): giving the same input
-twice reads its lines twice, as a MapReduce job given one path twice does.
+twice reads its lines twice.
 """
 
 from __future__ import annotations
