@@ -26,7 +26,7 @@ from linetally.operators import (
     with_position,
 )
 from linetally.plans.io import read_inputs
-from linetally.sources import read_table, write_key_values
+from linetally.sources import read_table, write_key_values, write_table
 
 # Reference SQL (DuckDB) for the reports below, over views named like the tables.
 PARSED_ACCESS_LINES_SQL = r"""
@@ -148,3 +148,21 @@ def run_days_by_traffic(
     """Write ``date<TAB>count`` lines from least to most accessed to ``output``."""
     ranked = days_by_traffic(read_inputs(spark, inputs, input_format), on_malformed)
     write_key_values(ranked, "access_date", "cnt", output)
+
+
+def run_parse_access_log(
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    output: str,
+    on_malformed: str = "fail",
+    input_format: str = "lines",
+) -> None:
+    """Write the typed login table (Parquet) to the new folder ``output``."""
+    write_table(parse_access_log(read_inputs(spark, inputs, input_format), on_malformed), output)
+
+
+def run_quarantine_access_lines(
+    spark: SparkSession, inputs: str | Sequence[str], output: str, input_format: str = "lines"
+) -> None:
+    """Write the malformed login lines (Parquet) to the new folder ``output``."""
+    write_table(malformed_access_lines(read_inputs(spark, inputs, input_format)), output)

@@ -24,7 +24,7 @@ from linetally.operators import (
 )
 from linetally.operators.malformed import carried
 from linetally.plans.io import read_inputs
-from linetally.sources import key_value_lines, read_table, write_key_values, write_lines
+from linetally.sources import key_value_lines, read_table, write_key_values, write_lines, write_table
 
 # Reference SQL (DuckDB) for the reports below, over views named like the tables.
 COUNT_LINE_FIELDS_SQL = r"""
@@ -181,3 +181,33 @@ def run_export_key_values(
 ) -> None:
     """Rewrite count lines in canonical form to the new folder ``output``."""
     write_lines(export_key_values(read_inputs(spark, inputs, input_format), on_malformed), output)
+
+
+def run_merged_counts_by_frequency(
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    output: str,
+    on_malformed: str = "fail",
+    input_format: str = "text",
+) -> None:
+    """Write merged ``key<TAB>count`` lines, least frequent first, to ``output``."""
+    ranked = merged_counts_by_frequency(read_inputs(spark, inputs, input_format), on_malformed)
+    write_key_values(ranked, "key", "cnt", output)
+
+
+def run_parse_counts(
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    output: str,
+    on_malformed: str = "fail",
+    input_format: str = "lines",
+) -> None:
+    """Write the typed count table (Parquet) to the new folder ``output``."""
+    write_table(parse_counts(read_inputs(spark, inputs, input_format), on_malformed), output)
+
+
+def run_quarantine_count_lines(
+    spark: SparkSession, inputs: str | Sequence[str], output: str, input_format: str = "lines"
+) -> None:
+    """Write the malformed count lines (Parquet) to the new folder ``output``."""
+    write_table(malformed_count_lines(read_inputs(spark, inputs, input_format)), output)

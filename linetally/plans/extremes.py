@@ -21,7 +21,7 @@ from linetally.operators import (
 )
 from linetally.operators.malformed import carried
 from linetally.plans.io import read_inputs
-from linetally.sources import read_table, write_records
+from linetally.sources import read_table, write_records, write_table
 
 # Reference SQL (DuckDB) for the reports below, over views named like the tables.
 EXTREME_LINE_FIELDS_SQL = r"""
@@ -124,3 +124,21 @@ def run_merge_yearly_records(
     """Write one merged record per year, in year order, to the new folder ``output``."""
     merged = merge_yearly_records(read_inputs(spark, inputs, input_format), on_malformed)
     write_records(merged, list(RECORD), output)
+
+
+def run_parse_extremes(
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    output: str,
+    on_malformed: str = "fail",
+    input_format: str = "lines",
+) -> None:
+    """Write the typed yearly record table (Parquet) to the new folder ``output``."""
+    write_table(parse_extremes(read_inputs(spark, inputs, input_format), on_malformed), output)
+
+
+def run_quarantine_extreme_lines(
+    spark: SparkSession, inputs: str | Sequence[str], output: str, input_format: str = "lines"
+) -> None:
+    """Write the malformed yearly record lines (Parquet) to the new folder ``output``."""
+    write_table(malformed_extreme_lines(read_inputs(spark, inputs, input_format)), output)

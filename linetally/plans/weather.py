@@ -34,7 +34,7 @@ from linetally.operators import (
     with_position,
 )
 from linetally.plans.io import read_inputs
-from linetally.sources import read_table, record_lines, write_lines, write_records
+from linetally.sources import read_table, record_lines, write_lines, write_records, write_table
 
 # Reference SQL (DuckDB) for the reports below, over views named like the tables.
 OBSERVATION_FIELDS_SQL = r"""
@@ -295,3 +295,21 @@ def run_export_yearly_records(
     """Write the yearly record lines in year order to the new folder ``output``."""
     lines = export_yearly_records(read_inputs(spark, inputs, input_format), on_malformed)
     write_lines(lines.select("value"), output)
+
+
+def run_parse_observations(
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    output: str,
+    on_malformed: str = "fail",
+    input_format: str = "lines",
+) -> None:
+    """Write the typed station table (Parquet) to the new folder ``output``."""
+    write_table(parse_observations(read_inputs(spark, inputs, input_format), on_malformed), output)
+
+
+def run_quarantine_observation_lines(
+    spark: SparkSession, inputs: str | Sequence[str], output: str, input_format: str = "lines"
+) -> None:
+    """Write the malformed station lines (Parquet) to the new folder ``output``."""
+    write_table(malformed_observation_lines(read_inputs(spark, inputs, input_format)), output)

@@ -167,3 +167,21 @@ def run_words_by_frequency(
     """Write ``word<TAB>count`` lines from least to most frequent to ``output``."""
     ranked = words_by_frequency(read_inputs(spark, inputs, input_format))
     write_key_values(ranked, "word", "cnt", output)
+
+
+def run_word_count_documents(spark: SparkSession, documents: str, output: str, col: str = "text") -> None:
+    """Write ``word<TAB>count`` lines of a Parquet document table's text column."""
+    write_key_values(word_count(spark.read.parquet(documents), col=col), "word", "cnt", output)
+
+
+def run_word_count_all_corpora(
+    spark: SparkSession,
+    text_inputs: str | Sequence[str],
+    documents: str,
+    output: str,
+    input_format: str = "text",
+    col: str = "text",
+) -> None:
+    """Write word counts over text files and a document table read as one bag."""
+    frames = [(read_inputs(spark, text_inputs, input_format), "value"), (spark.read.parquet(documents), col)]
+    write_key_values(word_count_all_corpora(frames), "word", "cnt", output)

@@ -12,6 +12,7 @@ from linetally.sources.sinks import (
     write_key_values,
     write_lines,
     write_records,
+    write_table,
 )
 from linetally.sources.tables import read_table
 
@@ -26,4 +27,5 @@ __all__ = [
     "write_key_values",
     "write_lines",
     "write_records",
+    "write_table",
 ]

@@ -74,3 +74,8 @@ def write_key_values(df: DataFrame, key: str, value: str, path: str) -> None:
 def write_records(df: DataFrame, cols: Sequence[str], path: str) -> None:
     """Write keyless tab-separated records, one per row, e.g. ``year max min``."""
     write_lines(record_lines(df, cols), path)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a typed table (Parquet) to the new folder ``path``; fails if it exists."""
+    df.write.mode("errorifexists").parquet(path)

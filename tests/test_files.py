@@ -143,3 +143,35 @@ def test_land_raw_lines_offsets(spark, scratch):
         offset += len(value.encode()) + 1
     expected.append(("b.csv", 0, "x,y"))
     assert got == sorted(expected)
+
+
+def test_typed_and_quarantine_runners(spark, scratch, data_dir):
+    from linetally.plans import access, counts, extremes, weather
+
+    folder = _folder(scratch)
+    tables = os.path.join(data_dir, "odd")
+    cases = [
+        (access.run_parse_access_log, access.run_quarantine_access_lines, "access_log_lines"),
+        (counts.run_parse_counts, counts.run_quarantine_count_lines, "count_lines"),
+        (weather.run_parse_observations, weather.run_quarantine_observation_lines, "weather_lines"),
+        (extremes.run_parse_extremes, extremes.run_quarantine_extreme_lines, "extreme_lines"),
+    ]
+    for parse, quarantine, table in cases:
+        source = os.path.join(tables, f"{table}.parquet")
+        parse(spark, source, os.path.join(folder, table + "-typed"), on_malformed="drop")
+        quarantine(spark, source, os.path.join(folder, table + "-bad"))
+        typed = spark.read.parquet(os.path.join(folder, table + "-typed")).count()
+        bad = spark.read.parquet(os.path.join(folder, table + "-bad")).count()
+        assert typed + bad == spark.read.parquet(source).count()
+        with pytest.raises(Exception, match="malformed line"):
+            parse(spark, source, os.path.join(folder, table + "-strict"))
+
+
+def test_word_count_all_corpora_runner(spark, scratch, data_dir):
+    folder = _folder(scratch)
+    _write(os.path.join(folder, "a.txt"), b"alpha beta\n")
+    docs = os.path.join(folder, "docs")
+    spark.createDataFrame([(1, "beta\ngamma"), (2, None)], "doc_id long, text string").write.parquet(docs)
+    out = os.path.join(folder, "out")
+    words.run_word_count_all_corpora(spark, os.path.join(folder, "a.txt"), docs, out)
+    assert _parts_in_name_order(out) == ["alpha\t1", "beta\t2", "gamma\t1"]
