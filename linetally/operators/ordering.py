@@ -53,19 +53,26 @@ def with_position(
     tiebreak: Sequence[ColumnLike] = (),
     name: str = "pos",
     num_partitions: int | None = None,
+    spread_ties: bool = False,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order``, and sort by it.
 
     ``tiebreak`` columns join the sort key only to spread rows with equal keys
     over several range partitions; positions of rows equal in ``order`` are
-    interchangeable anyway. Use columns that tell rows apart, such as a line's
-    path and offset, so that a key held by a large share of the rows does not
-    land in one task. ``num_partitions`` defaults to the session's shuffle
-    partition count.
+    interchangeable anyway. With ``spread_ties`` a row id taken before the
+    exchange is the last tie-break, so even identical rows (many copies of one
+    line) spread over many tasks; use it when rows are not unique in
+    ``order``. ``num_partitions`` defaults to the session's shuffle partition
+    count.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [*order, *tiebreak]
+    if spread_ties:
+        # Row ids depend only on the input's partitions, so a recomputed task
+        # gives every row the same id and the same range partition again.
+        df = df.withColumn("_spread", F.monotonically_increasing_id())
+        key.append("_spread")
     ranged = df.repartitionByRange(parts, *key)
     # Counting needs only each row's partition, not the sorted order.
     sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(
@@ -88,4 +95,4 @@ def with_position(
     numbered = ordered.join(F.broadcast(starts), "_part").withColumn(
         name, (F.col("_start") + row_in_part + F.lit(1)).cast("long")
     )
-    return numbered.drop("_rid", "_part", "_start").sortWithinPartitions(name)
+    return numbered.drop("_rid", "_part", "_start", "_spread").sortWithinPartitions(name)

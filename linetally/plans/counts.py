@@ -4,9 +4,9 @@ Count tables are outputs of earlier counting runs. Keys are verbatim (case and
 white space matter, the empty key is a key) and counts are 64-bit: negative
 values from wrapped 32-bit sums and values above 2^31 are kept as they are.
 
-Sorts that keep every line use the line's path and offset as a tie-break for
-range partitioning, so a key repeated across many files still spreads over
-many tasks.
+Sorts that keep every line break ties by a row id for range partitioning, so
+a key repeated across many files, or many copies of one line, still spreads
+over many tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from linetally.operators import (
     sum_by_key,
     with_position,
 )
-from linetally.operators.malformed import carried
 from linetally.plans.io import read_inputs
 from linetally.sources import key_value_lines, read_table, write_key_values, write_lines, write_table
 
@@ -68,24 +67,17 @@ EXPORT_KEY_VALUES_SQL = rf"""
 SELECT key || chr(9) || CAST(cnt AS VARCHAR) AS value FROM ({PARSED_COUNT_LINES_SQL})
 """
 
-_TIE_BREAK = ("path", "line_offset")
-
-
-def _tie_break(parsed: DataFrame) -> list[str]:
-    return carried(parsed, _TIE_BREAK)
-
-
 def access_times_sort(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``pos, key, cnt``: every well-formed line, count ascending, ties by key."""
-    parsed = parse_counts(lines, on_malformed)
-    ranked = with_position(parsed, ["cnt", "key"], tiebreak=_tie_break(parsed))
+    parsed = parse_counts(lines, on_malformed, keep=())
+    ranked = with_position(parsed, ["cnt", "key"], spread_ties=True)
     return ranked.select("pos", "key", "cnt")
 
 
 def sort_counts_by_key(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``pos, key, cnt``: every well-formed line, key order, ties by count."""
-    parsed = parse_counts(lines, on_malformed)
-    ranked = with_position(parsed, ["key", "cnt"], tiebreak=_tie_break(parsed))
+    parsed = parse_counts(lines, on_malformed, keep=())
+    ranked = with_position(parsed, ["key", "cnt"], spread_ties=True)
     return ranked.select("pos", "key", "cnt")
 
 

@@ -2,8 +2,9 @@
 
 Yearly records are outputs of earlier yearly-extremes runs. Values are read at
 full precision and nothing is filtered: a stored ``99999.0``, ``-99999.0`` or
-``999.0`` stays a value. Sorts keep every record, duplicates included, and use
-the line's path and offset as a tie-break for range partitioning.
+``999.0`` stays a value. Sorts keep every record, duplicates included, and
+break ties by a row id for range partitioning, so many copies of one record
+still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from linetally.operators import (
     sort_by_key,
     with_position,
 )
-from linetally.operators.malformed import carried
 from linetally.plans.io import read_inputs
 from linetally.sources import read_table, write_records, write_table
 
@@ -67,8 +67,8 @@ def sort_extremes(
     The default order is the maximum, then the minimum, then the year, all
     ascending; ``by`` names another field order.
     """
-    parsed = parse_extremes(lines, on_malformed)
-    ranked = with_position(parsed, list(by), tiebreak=carried(parsed, ("path", "line_offset")))
+    parsed = parse_extremes(lines, on_malformed, keep=())
+    ranked = with_position(parsed, list(by), spread_ties=True)
     return ranked.select("pos", *RECORD)
 
 

@@ -32,9 +32,11 @@ def test_positions_on_empty_input(spark):
     assert with_position(df, ["cnt", "key"]).collect() == []
 
 
-def test_positions_spread_hot_key_over_partitions(spark):
-    df = spark.createDataFrame([("hot", 1, i) for i in range(2000)], "key string, cnt bigint, line_offset bigint")
-    ranked = with_position(df, ["cnt", "key"], tiebreak=["line_offset"], num_partitions=8)
+def test_positions_spread_copies_over_partitions(spark):
+    # Two thousand identical rows: only the row id can tell them apart.
+    df = spark.createDataFrame([("hot", 1)] * 2000, "key string, cnt bigint").repartition(4)
+    ranked = with_position(df, ["cnt", "key"], num_partitions=8, spread_ties=True)
+    assert [r.pos for r in ranked.collect()] == list(range(1, 2001))
     sizes = ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 2000
 
