@@ -69,6 +69,46 @@ def read_text_files(
     return union_all(frames)
 
 
+# Largest number of file splits whose start offsets are broadcast to the
+# tasks; beyond it the offsets are joined with a shuffle instead.
+MAX_BROADCAST_SPLITS = 500_000
+
+
+def _running_bytes_in_split():
+    # Defined inside a function so that it is shipped by value: executors need
+    # numpy and pyarrow only.
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def running(batches):
+        last_key, carry = None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                yield batch.append_column("_in_split", pa.array([], pa.int64()))
+                continue
+            files, splits = batch.column("_file"), batch.column("_split")
+            sizes = batch.column("_bytes").to_numpy(zero_copy_only=False).astype(np.int64)
+            change = np.ones(n, dtype=bool)
+            if n > 1:
+                moved = pc.or_(
+                    pc.not_equal(files.slice(1), files.slice(0, n - 1)),
+                    pc.not_equal(splits.slice(1), splits.slice(0, n - 1)),
+                )
+                change[1:] = moved.to_numpy(zero_copy_only=False)
+            before = np.cumsum(sizes) - sizes
+            segment = np.cumsum(change) - 1
+            local = before - before[np.flatnonzero(change)][segment]
+            if last_key == (files[0].as_py(), splits[0].as_py()):
+                local[segment == 0] += carry
+            last_key = (files[n - 1].as_py(), splits[n - 1].as_py())
+            carry = int(local[-1] + sizes[-1])
+            yield batch.append_column("_in_split", pa.array(local, pa.int64()))
+
+    return running
+
+
 def land_raw_lines(
     spark: SparkSession,
     root: str,
@@ -77,14 +117,20 @@ def land_raw_lines(
     """Turn a folder of raw text files into a line table.
 
     Returns ``path`` (relative to ``root``), ``line_offset``, ``value`` and
-    ``landed_at``. Offsets assume LF line ends: the offset of a line is the sum
-    of the UTF-8 byte lengths of the earlier lines of its file plus one byte
-    per line end. Each file is read in splits as usual; a line's offset is the
-    total size of the earlier splits of its file (a small aggregate, one row
-    per split, with a running sum over the splits of each file) plus a running
-    sum inside its own split. No group is larger than one split, so a huge file
-    does not end up in one task. ``landed_at`` defaults to the file's
-    modification time.
+    ``landed_at`` (default: the file's modification time). Offsets assume LF
+    line ends: a line's offset is the UTF-8 byte length of the earlier lines
+    of its file plus one byte per line end.
+
+    Files are read in splits as usual, and no line is shuffled:
+
+    * inside each task, a running byte count over the rows of each split, in
+      the order the reader produced them, gives the offset of a line from its
+      split's first line (Arrow kernels and numpy on whole batches);
+    * a small aggregate, one row per split, with a running sum over the splits
+      of each file gives each split's first offset;
+    * that table is saved (checkpoint when the session has a checkpoint
+      folder), counted, and broadcast when it has at most
+      ``MAX_BROADCAST_SPLITS`` rows; a larger one is joined with a shuffle.
     """
     base = root.rstrip("/")
     text = spark.read.option("recursiveFileLookup", "true").text(base)
@@ -92,9 +138,9 @@ def land_raw_lines(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.monotonically_increasing_id().alias("_row"),
+        (F.octet_length("value") + F.lit(1)).cast("long").alias("_bytes"),
         F.col("value"),
-    ).withColumn("_bytes", F.octet_length("value") + F.lit(1))
+    )
 
     split_sizes = raw.groupBy("_file", "_split").agg(F.sum("_bytes").alias("_split_bytes"))
     by_split = Window.partitionBy("_file").orderBy("_split")
@@ -106,11 +152,15 @@ def land_raw_lines(
             F.lit(0),
         ).alias("_split_offset"),
     )
-    in_split = Window.partitionBy("_file", "_split").orderBy("_row")
-    lines = raw.withColumn(
-        "_in_split",
-        F.sum("_bytes").over(in_split.rowsBetween(Window.unboundedPreceding, -1)),
-    ).join(split_starts, ["_file", "_split"])
+    if spark.sparkContext.getCheckpointDir():
+        split_starts = split_starts.checkpoint(eager=True)
+    else:
+        split_starts = split_starts.cache()
+    small = split_starts.count() <= MAX_BROADCAST_SPLITS
+
+    schema = T.StructType([*raw.schema.fields, T.StructField("_in_split", T.LongType())])
+    local = raw.mapInArrow(_running_bytes_in_split(), schema)
+    lines = local.join(F.broadcast(split_starts) if small else split_starts, ["_file", "_split"])
 
     # File paths come as URIs: drop scheme and authority, take the part below
     # the root, and undo the percent-encoding ('+' is literal in a path).
@@ -122,7 +172,7 @@ def land_raw_lines(
     stamp = F.col("_mtime") if landed_at is None else F.lit(landed_at).cast("timestamp")
     return lines.select(
         relative.alias("path"),
-        (F.col("_split_offset") + F.coalesce(F.col("_in_split"), F.lit(0))).cast("long").alias("line_offset"),
+        (F.col("_split_offset") + F.col("_in_split")).cast("long").alias("line_offset"),
         F.col("value"),
         stamp.alias("landed_at"),
     )

@@ -175,3 +175,24 @@ def test_word_count_all_corpora_runner(spark, scratch, data_dir):
     out = os.path.join(folder, "out")
     words.run_word_count_all_corpora(spark, os.path.join(folder, "a.txt"), docs, out)
     assert _parts_in_name_order(out) == ["alpha\t1", "beta\t2", "gamma\t1"]
+
+
+def test_land_raw_lines_across_splits(spark, scratch):
+    folder = _folder(scratch)
+    lines = [("w" * (i % 37)) + f" line {i} é" for i in range(3000)] + ["", "last"]
+    _write(os.path.join(folder, "big.txt"), ("\n".join(lines) + "\n").encode())
+    _write(os.path.join(folder, "small.txt"), b"one\ntwo\n")
+    # Small splits: the big file is read by many tasks, several splits per task.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        landed = land_raw_lines(spark, folder).select("path", "line_offset", "value").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    expected, offset = [], 0
+    for value in lines:
+        expected.append(("big.txt", offset, value))
+        offset += len(value.encode()) + 1
+    expected += [("small.txt", 0, "one"), ("small.txt", 4, "two")]
+    assert sorted(tuple(r) for r in landed) == sorted(expected)
