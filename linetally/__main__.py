@@ -1,0 +1,84 @@
+"""Run a file-to-file job: ``spark-submit linetally/__main__.py JOB INPUT... OUTPUT``.
+
+Inputs are read as one bag; the output folder must not exist. Examples::
+
+    spark-submit linetally/__main__.py word_count /landing/corpus /out/words
+    spark-submit linetally/__main__.py daily_access_count /logs/a /logs/b /out/daily --on-malformed drop
+    spark-submit linetally/__main__.py access_times_sort /out/daily /out/daily_sorted
+"""
+
+from __future__ import annotations
+
+import argparse
+import os
+import sys
+
+
+def _jobs() -> tuple[dict, dict]:
+    """The jobs that take an on_malformed policy, and those that do not."""
+    if __package__ in (None, ""):
+        # Run as a script: make the package importable from its folder.
+        sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    from linetally.plans import access, counts, extremes, weather, words
+
+    checked = {
+        "daily_access_count": access.run_daily_access_count,
+        "days_by_traffic": access.run_days_by_traffic,
+        "parse_access_log": access.run_parse_access_log,
+        "access_times_sort": counts.run_access_times_sort,
+        "merge_count_tables": counts.run_merge_count_tables,
+        "merged_counts_by_frequency": counts.run_merged_counts_by_frequency,
+        "export_key_values": counts.run_export_key_values,
+        "parse_counts": counts.run_parse_counts,
+        "yearly_extremes": weather.run_yearly_extremes,
+        "years_by_extremes": weather.run_years_by_extremes,
+        "export_yearly_records": weather.run_export_yearly_records,
+        "parse_observations": weather.run_parse_observations,
+        "sort_extremes": extremes.run_sort_extremes,
+        "merge_yearly_records": extremes.run_merge_yearly_records,
+        "parse_extremes": extremes.run_parse_extremes,
+    }
+    # Jobs where no line is malformed, or that list the malformed lines.
+    plain = {
+        "word_count": words.run_word_count,
+        "words_by_frequency": words.run_words_by_frequency,
+        "quarantine_access_lines": access.run_quarantine_access_lines,
+        "quarantine_count_lines": counts.run_quarantine_count_lines,
+        "quarantine_observation_lines": weather.run_quarantine_observation_lines,
+        "quarantine_extreme_lines": extremes.run_quarantine_extreme_lines,
+    }
+    return checked, plain
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="linetally", description=__doc__.splitlines()[0])
+    parser.add_argument("job", help="job name, e.g. word_count, daily_access_count, yearly_extremes")
+    parser.add_argument("paths", nargs="+", metavar="PATH", help="one or more inputs, then the output folder")
+    parser.add_argument("--on-malformed", choices=["fail", "drop"], default="fail")
+    parser.add_argument(
+        "--input-format", choices=["text", "lines"], default=None,
+        help="raw text files, or stored line tables (default: text for counting jobs, lines for parse/quarantine)",
+    )
+    args = parser.parse_args(argv)
+    checked, plain = _jobs()
+    if len(args.paths) < 2:
+        parser.error("give at least one input and an output folder")
+    *inputs, output = args.paths
+    if args.job not in checked and args.job not in plain:
+        parser.error(f"unknown job {args.job!r}; choose from {', '.join(sorted({**checked, **plain}))}")
+
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.builder.appName(f"linetally {args.job}").getOrCreate()
+    kwargs = {}
+    if args.input_format:
+        kwargs["input_format"] = args.input_format
+    if args.job in checked:
+        checked[args.job](spark, inputs, output, on_malformed=args.on_malformed, **kwargs)
+    elif args.job in plain:
+        plain[args.job](spark, inputs, output, **kwargs)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -196,3 +196,22 @@ def test_land_raw_lines_across_splits(spark, scratch):
         offset += len(value.encode()) + 1
     expected += [("small.txt", 0, "one"), ("small.txt", 4, "two")]
     assert sorted(tuple(r) for r in landed) == sorted(expected)
+
+
+def test_command_line_jobs(spark, scratch):
+    from linetally.__main__ import main
+
+    folder = _folder(scratch)
+    _write(os.path.join(folder, "log1.csv"), b"u1,2024-01-02\nu2,2024-01-01\n")
+    _write(os.path.join(folder, "log2.csv"), b"u1,2024-01-02\nbad\n")
+    daily = os.path.join(folder, "daily")
+    with pytest.raises(Exception, match="malformed line"):
+        main(["daily_access_count", os.path.join(folder, "log1.csv"), os.path.join(folder, "log2.csv"), daily])
+    main(["daily_access_count", os.path.join(folder, "log1.csv"), os.path.join(folder, "log2.csv"), daily,
+          "--on-malformed", "drop"])
+    assert _parts_in_name_order(daily) == ["2024-01-01\t1", "2024-01-02\t2"]
+    ranked = os.path.join(folder, "ranked")
+    main(["access_times_sort", daily, ranked])
+    assert _parts_in_name_order(ranked) == ["2024-01-01\t1", "2024-01-02\t2"]
+    with pytest.raises(SystemExit):
+        main(["no_such_job", daily, os.path.join(folder, "x")])
