@@ -47,33 +47,49 @@ def _new_snapshot_name(version: int) -> str:
     return f"v={version:012d}-{uuid.uuid4().hex[:12]}"
 
 
-def commits(spark: SparkSession, table: str) -> list[Commit]:
-    """Every committed version of ``table``, oldest first."""
+def _commit_files(spark: SparkSession, table: str) -> dict[int, object]:
+    """Committed versions of ``table`` and their commit files, by name only."""
     fs, folder = _fs(spark, f"{table.rstrip('/')}/{COMMITS}")
     if not fs.exists(folder):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
-        if not name.endswith(".json") or name.startswith((".", "_")):
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
-        finally:
-            stream.close()
-        record = json.loads(text)
-        found.append(Commit(int(record["version"]), record.get("mark"), record["snapshot"]))
-    return sorted(found, key=lambda commit: commit.version)
+        stem = name[: -len(".json")]
+        if name.endswith(".json") and stem.isdigit():
+            found[int(stem)] = status.getPath()
+    return found
+
+
+def _read_commit_file(spark: SparkSession, table: str, path) -> Commit:
+    fs, _ = _fs(spark, table)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        record = json.loads(reader.readLine())
+    finally:
+        stream.close()
+    return Commit(int(record["version"]), record.get("mark"), record["snapshot"])
+
+
+def commits(spark: SparkSession, table: str) -> list[Commit]:
+    """Every committed version of ``table``, oldest first."""
+    files = _commit_files(spark, table)
+    return [_read_commit_file(spark, table, files[v]) for v in sorted(files)]
 
 
 def latest_commit(spark: SparkSession, table: str, before: int | None = None) -> Commit | None:
-    """The newest commit of ``table``, or the newest below version ``before``."""
-    found = [c for c in commits(spark, table) if before is None or c.version < before]
-    return found[-1] if found else None
+    """The newest commit of ``table``, or the newest below version ``before``.
+
+    Versions are read from the commit file names; only the chosen commit
+    file is opened, so the cost does not grow with the table's history.
+    """
+    files = _commit_files(spark, table)
+    versions = [v for v in files if before is None or v < before]
+    if not versions:
+        return None
+    return _read_commit_file(spark, table, files[max(versions)])
 
 
 def read_commit(spark: SparkSession, table: str, commit: Commit) -> DataFrame:
@@ -112,7 +128,7 @@ def publish(spark: SparkSession, table: str, snapshot: DataFrame, version: int,
         return Commit(version, mark, name)
     # The version was committed by an earlier attempt; that commit stands.
     fs.delete(staging, False)
-    existing = [c for c in commits(spark, table) if c.version == version]
-    if not existing:
+    existing = _commit_files(spark, table).get(version)
+    if existing is None:
         raise OSError(f"could not commit version {version} of {table}")
-    return existing[0]
+    return _read_commit_file(spark, table, existing)
