@@ -14,7 +14,8 @@ one row per partition, so its size is bounded by the partition count chosen
 here. The exchange is requested with an explicit partition count, which
 adaptive execution leaves alone, and both uses share the one shuffle, so the
 partition numbers agree; a lost map output is recomputed with the same range
-bounds.
+bounds. (If a session turns exchange reuse off, the partitioned rows are
+checkpointed once instead.)
 """
 
 from __future__ import annotations
@@ -74,6 +75,10 @@ def with_position(
         df = df.withColumn("_spread", F.monotonically_increasing_id())
         key.append("_spread")
     ranged = df.repartitionByRange(parts, *key)
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Without exchange reuse each use would sample its own range bounds;
+        # save the partitioned rows once so both uses see the same partitions.
+        ranged = ranged.checkpoint(eager=True)
     # Counting needs only each row's partition, not the sorted order.
     sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(
         F.count(F.lit(1)).alias("_n")

@@ -81,3 +81,15 @@ def test_plain_double_string_values(spark):
         assert text.split(".")[1] != "" and (text.split(".")[1] == "0" or not text.endswith("0"))
     assert got[:4] == ["102.0", "9.5", "-12.0", "0.0"]
     assert got[5] == "10000000.0" and got[6] == "0.00015"
+
+
+def test_positions_without_exchange_reuse(spark):
+    rows = [(f"k{i % 17}", i % 5) for i in range(500)]
+    df = spark.createDataFrame(rows, "key string, cnt bigint")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = with_position(df, ["cnt", "key"], num_partitions=6, spread_ties=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert [r.pos for r in got] == list(range(1, 501))
+    assert [(r.key, r.cnt) for r in got] == sorted(rows, key=lambda r: (r[1], r[0]))
