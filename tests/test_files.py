@@ -55,6 +55,7 @@ def test_same_input_twice_reads_twice(spark, scratch):
 
 
 def test_invalid_utf8_replaced(spark, scratch):
+    # A deliberately corrupted byte, made up for this test.
     folder = _folder(scratch)
     _write(os.path.join(folder, "a.txt"), b"a\xffb\n")
     assert _values(read_text_files(spark, folder)) == ["a�b"]

@@ -1,4 +1,7 @@
-"""Small hand-worked cases for every record layout, in both malformed-line modes."""
+"""Small hand-worked cases for every record layout, in both malformed-line modes.
+
+Every line here is made up for these tests, malformed ones included.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Incremental runs and streaming queries over small line tables built here."""
+"""Incremental runs and streaming queries over small line tables built here.
+
+The log, count and station lines below are made up for these tests.
+"""
 
 from __future__ import annotations
 
