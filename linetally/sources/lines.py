@@ -42,13 +42,29 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def _rounds(paths: list[str]) -> list[list[str]]:
+    """Split paths into groups without repeats: a path given n times is in n groups.
+
+    One scan reads a whole group, and the scans are combined with UNION ALL,
+    so the plan has as many scans as the most repeated path, not one per path.
+    """
+    rounds: list[list[str]] = []
+    seen: dict[str, int] = {}
+    for path in paths:
+        n = seen.get(path, 0)
+        seen[path] = n + 1
+        if n == len(rounds):
+            rounds.append([])
+        rounds[n].append(path)
+    return rounds
+
+
 def read_line_tables(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read one or more stored line tables (Parquet) as one bag of lines.
 
-    Each path is read on its own and the reads are combined with UNION ALL, so
-    a path given twice contributes its rows twice.
+    A path given twice contributes its rows twice.
     """
-    return union_all([spark.read.parquet(path) for path in _as_list(paths)])
+    return union_all([spark.read.parquet(*group) for group in _rounds(_as_list(paths))])
 
 
 def read_text_files(
@@ -62,8 +78,8 @@ def read_text_files(
     become U+FFFD, as a Java text decoder does. Returns ``path, value``.
     """
     frames = []
-    for path in _as_list(paths):
-        text = spark.read.text(path)
+    for group in _rounds(_as_list(paths)):
+        text = spark.read.text(group)
         value = F.make_valid_utf8("value") if valid_utf8 else F.col("value")
         frames.append(text.select(F.col("_metadata.file_path").alias("path"), value.alias("value")))
     return union_all(frames)
