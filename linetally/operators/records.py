@@ -44,6 +44,7 @@ MISSING_READING = 999.0
 # The missing-temperature marker as written in a station summary.
 MISSING_FULL_READING = 9999.9
 
+
 def _value() -> Column:
     return F.col("value")
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linetally.operators import count_by_key, frequent_items, sort_by_key, tokenize, with_position
 from linetally.plans.io import read_inputs
