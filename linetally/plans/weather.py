@@ -34,7 +34,7 @@ from linetally.operators import (
     with_position,
 )
 from linetally.plans.io import read_inputs
-from linetally.sources import read_table, record_lines, write_lines, write_records, write_table
+from linetally.sources import read_table, record_lines, spread, write_lines, write_records, write_table
 
 # Reference SQL (DuckDB) for the reports below, over views named like the tables.
 OBSERVATION_FIELDS_SQL = r"""
@@ -208,7 +208,7 @@ def export_yearly_records(lines: DataFrame, on_malformed: str = "fail") -> DataF
 # reports over a folder of tables -------------------------------------------------
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "weather_lines")
+    return spread(read_table(spark, folder, "weather_lines"))
 
 
 def parse_observations_report(spark: SparkSession, folder: str, on_malformed: str = "drop") -> DataFrame:

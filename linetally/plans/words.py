@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import count_by_key, frequent_items, sort_by_key, tokenize, with_position
 from linetally.plans.io import read_inputs
-from linetally.sources import read_table, write_key_values
+from linetally.sources import read_table, spread, write_key_values
 
 # Reference SQL (DuckDB) for the reports below, over views named like the tables.
 WORDS_OF_TEXT_LINES_SQL = r"""
@@ -122,33 +122,33 @@ def frequent_words(
 # reports over a folder of tables -------------------------------------------------
 
 def tokenize_text_report(spark: SparkSession, folder: str) -> DataFrame:
-    return tokenize_text(read_table(spark, folder, "text_lines"))
+    return tokenize_text(spread(read_table(spark, folder, "text_lines")))
 
 
 def word_count_report(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(read_table(spark, folder, "text_lines"))
+    return word_count(spread(read_table(spark, folder, "text_lines")))
 
 
 def word_count_per_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_per_file(read_table(spark, folder, "text_lines"))
+    return word_count_per_file(spread(read_table(spark, folder, "text_lines")))
 
 
 def words_by_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
-    return words_by_frequency(read_table(spark, folder, "text_lines"))
+    return words_by_frequency(spread(read_table(spark, folder, "text_lines")))
 
 
 def word_count_documents_report(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(read_table(spark, folder, "documents"), col="text")
+    return word_count(spread(read_table(spark, folder, "documents")), col="text")
 
 
 def word_count_all_corpora_report(spark: SparkSession, folder: str) -> DataFrame:
     return word_count_all_corpora(
-        [(read_table(spark, folder, "text_lines"), "value"), (read_table(spark, folder, "documents"), "text")]
+        [(spread(read_table(spark, folder, "text_lines")), "value"), (spread(read_table(spark, folder, "documents")), "text")]
     )
 
 
 def frequent_words_report(spark: SparkSession, folder: str) -> DataFrame:
-    return frequent_words(read_table(spark, folder, "text_lines"))
+    return frequent_words(spread(read_table(spark, folder, "text_lines")))
 
 
 # file-to-file runners ------------------------------------------------------------

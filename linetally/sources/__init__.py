@@ -14,7 +14,7 @@ from linetally.sources.sinks import (
     write_records,
     write_table,
 )
-from linetally.sources.tables import read_table
+from linetally.sources.tables import read_table, spread
 
 __all__ = [
     "LINE_SCHEMA",
@@ -24,6 +24,7 @@ __all__ = [
     "read_table",
     "read_text_files",
     "record_lines",
+    "spread",
     "write_key_values",
     "write_lines",
     "write_records",

@@ -13,6 +13,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the cluster has cores.
+
+    An unsplittable input (one compressed file, one Parquet row group) is read
+    by a single task, and everything fused with the scan (parsing, tokenizing,
+    the partial aggregate) would run in that task too. Such an input is
+    redistributed round-robin over the cluster's default parallelism; an input
+    that already has enough partitions, as any large input does, is returned
+    unchanged and costs no shuffle. Jobs whose per-line work is heavy
+    (tokenizing, splitting station lines) use it; for light parsing the
+    shuffle costs more than it saves.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; filters and projections reach the scan."""
     return spark.read.parquet(table_path(folder, name))
