@@ -16,6 +16,9 @@ def table_path(folder: str, name: str) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input read by fewer tasks than the cluster has cores.
 
+    Meant for a DataFrame straight from a file scan, whose partitions are the
+    file splits and are known without running anything.
+
     An unsplittable input (one compressed file, one Parquet row group) is read
     by a single task, and everything fused with the scan (parsing, tokenizing,
     the partial aggregate) would run in that task too. Such an input is
