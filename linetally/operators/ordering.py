@@ -41,11 +41,19 @@ def sort_by_count(df: DataFrame, key: str = "key", cnt: str = "cnt") -> DataFram
     return df.orderBy(F.col(cnt).asc(), F.col(key).asc())
 
 
+def directed(by: Sequence[str], ascending: bool | Sequence[bool] = True) -> list[Column]:
+    """Sort expressions for ``by``, each ascending or descending."""
+    flags = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    if len(flags) != len(by):
+        raise ValueError("give one ascending flag per field")
+    return [F.col(name).asc() if up else F.col(name).desc() for name, up in zip(by, flags)]
+
+
 def sort_by_record(
     df: DataFrame, by: Sequence[str] = ("max_temp", "min_temp", "year"), ascending: bool | Sequence[bool] = True
 ) -> DataFrame:
     """Rows ordered by several fields of a record; every row is kept."""
-    return df.orderBy(*by, ascending=ascending if isinstance(ascending, bool) else list(ascending))
+    return df.orderBy(*directed(by, ascending))
 
 
 def with_position(

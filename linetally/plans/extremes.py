@@ -20,6 +20,7 @@ from linetally.operators import (
     sort_by_key,
     with_position,
 )
+from linetally.operators.ordering import directed
 from linetally.plans.io import read_inputs
 from linetally.sources import read_table, write_records, write_table
 
@@ -61,14 +62,15 @@ def sort_extremes(
     lines: DataFrame,
     on_malformed: str = "fail",
     by: Sequence[str] = ("max_temp", "min_temp", "year"),
+    ascending: bool | Sequence[bool] = True,
 ) -> DataFrame:
     """``pos, year, max_temp, min_temp``: every stored record in temperature order.
 
     The default order is the maximum, then the minimum, then the year, all
-    ascending; ``by`` names another field order.
+    ascending; ``by`` and ``ascending`` give another order.
     """
     parsed = parse_extremes(lines, on_malformed, keep=())
-    ranked = with_position(parsed, list(by), spread_ties=True)
+    ranked = with_position(parsed, directed(by, ascending), spread_ties=True)
     return ranked.select("pos", *RECORD)
 
 

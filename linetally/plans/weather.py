@@ -33,6 +33,7 @@ from linetally.operators import (
     sort_by_key,
     with_position,
 )
+from linetally.operators.ordering import directed
 from linetally.plans.io import read_inputs
 from linetally.sources import read_table, record_lines, spread, write_lines, write_records, write_table
 
@@ -166,14 +167,17 @@ def years_by_extremes(
     lines: DataFrame,
     on_malformed: str = "fail",
     by: Sequence[str] = ("max_temp", "min_temp", "year"),
+    ascending: bool | Sequence[bool] = True,
 ) -> DataFrame:
     """``pos, year, max_temp, min_temp``: yearly extremes in temperature order.
 
     One plan for what otherwise takes two jobs and a file in between. The
-    default order is the maximum, then the minimum, then the year, ascending.
+    default order is the maximum, then the minimum, then the year, ascending;
+    ``by`` and ``ascending`` give another order.
     """
     extremes = extremes_by_key(valid_readings(lines, on_malformed, keep=()), "year")
-    return with_position(extremes, list(by)).select("pos", "year", "max_temp", "min_temp")
+    ranked = with_position(extremes, directed(by, ascending))
+    return ranked.select("pos", "year", "max_temp", "min_temp")
 
 
 def yearly_station_coverage(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:

@@ -188,3 +188,9 @@ def test_fail_mode_survives_count(spark):
         counts.access_times_sort(df).count()
     with pytest.raises(Exception, match="malformed line"):
         weather.yearly_extremes(lines_frame(spark, OBSERVATIONS + [""])).count()
+
+
+def test_sort_extremes_other_order(spark):
+    got = rows(extremes.sort_extremes(lines_frame(spark, RECORDS), by=["year", "max_temp"], ascending=[False, True]))
+    assert [r[1] for r in got] == ["2002", "2001", "2000", "1999", "1999", "1998"]
+    assert [r[0] for r in got] == list(range(1, 7))
