@@ -76,6 +76,7 @@ def with_position(
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = df.columns
     key = [*order, *tiebreak]
     if spread_ties:
         # Row ids depend only on the input's partitions, so a recomputed task
@@ -87,25 +88,12 @@ def with_position(
         # Without exchange reuse each use would sample its own range bounds;
         # save the partitioned rows once so both uses see the same partitions.
         ranged = ranged.checkpoint(eager=True)
-    # Counting needs only each row's partition, not the sorted order.
-    sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    ordered = (
-        ranged.sortWithinPartitions(*key)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
-    )
-    # One row per partition: a window without PARTITION BY is fine here.
-    starts = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_start"),
-    )
-    row_in_part = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    numbered = ordered.join(F.broadcast(starts), "_part").withColumn(
-        name, (F.col("_start") + row_in_part + F.lit(1)).cast("long")
-    )
-    return numbered.drop("_rid", "_part", "_start", "_spread").sortWithinPartitions(name)
+    # Counting needs only each row's partition, not the sorted order. There is
+    # one row per partition, so a window without PARTITION BY is fine here.
+    sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"))
+    ordered = ranged.sortWithinPartitions(*key).select("*", F.monotonically_increasing_id().alias("_rid"))
+    rid = ordered["_rid"]
+    numbered = ordered.join(F.broadcast(starts), F.shiftright(rid, _ROW_BITS) == starts["_part"])
+    position = (F.col("_start") + rid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.lit(1)).cast("long")
+    return numbered.select(*columns, position.alias(name)).sortWithinPartitions(name)

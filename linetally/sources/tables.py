@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally.sources.lines import LINE_SCHEMA
+
 # Line tables: one row per line of a landed text file.
 LINE_TABLES = ("access_log_lines", "weather_lines", "text_lines", "count_lines", "extreme_lines")
 
@@ -35,5 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` from ``folder``; filters and projections reach the scan.
+
+    Line tables are read with their known schema, which spares reading file
+    footers to infer it while the job is planned.
+    """
+    reader = spark.read
+    if name in LINE_TABLES:
+        reader = reader.schema(LINE_SCHEMA)
+    return reader.parquet(table_path(folder, name))
