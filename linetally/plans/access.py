@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.operators import (
     count_by_key,
@@ -47,6 +48,19 @@ SELECT access_date, count(*) AS cnt FROM ({PARSED_ACCESS_LINES_SQL})
 GROUP BY access_date ORDER BY access_date
 """
 
+ACCESS_LATENESS_SQL = r"""
+SELECT days_late, count(*) AS lines FROM (
+  SELECT CAST(CAST(landed_at AT TIME ZONE 'UTC' AS DATE)
+              - CAST(try_strptime(g.y || '-' || lpad(g.m, 2, '0') || '-' || lpad(g.d, 2, '0'), '%Y-%m-%d')
+                     AS DATE) AS BIGINT) AS days_late
+  FROM (SELECT landed_at,
+               regexp_extract(trim(split_part(rtrim(value, ','), ',', 2)),
+                              '^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$', ['y', 'm', 'd']) AS g
+        FROM access_log_lines
+        WHERE value IS NOT NULL AND instr(rtrim(value, ','), ',') > 0))
+GROUP BY days_late ORDER BY days_late NULLS FIRST
+"""
+
 DAYS_BY_TRAFFIC_SQL = rf"""
 SELECT row_number() OVER (ORDER BY cnt, access_date) AS pos, access_date, cnt
 FROM ({DAILY_ACCESS_COUNT_SQL}) ORDER BY pos
@@ -63,6 +77,39 @@ GROUP BY user_name, access_date ORDER BY user_name, access_date
 """
 
 
+# A login date as year, month and day: YYYY-MM-DD or YYYY/M/D.
+DATE_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$"
+
+
+def calendar_date(text: Column) -> Column:
+    """The DATE a login date string names, or NULL.
+
+    Accepts ``YYYY-MM-DD`` and ``YYYY/M/D`` with one- or two-digit month and
+    day, after trimming spaces; anything else, or an impossible day such as
+    February 30, gives NULL.
+    """
+    trimmed = F.trim(text)
+    year, month, day = (F.regexp_extract(trimmed, DATE_PATTERN, i) for i in (1, 2, 3))
+    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(year != "", F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def access_lateness(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
+    """``days_late, lines``: how many days after its login date each line landed.
+
+    ``days_late`` is the UTC calendar day of ``landed_at`` minus the login
+    date, or NULL when the date field is not a calendar date. The spread of
+    this number shows how long a daily count keeps changing after its day,
+    and so how long a lateness limit would have to be (the streaming and
+    incremental counts have none).
+    """
+    parsed = parse_access_log(lines, on_malformed, keep=("landed_at",), fields=["access_date"])
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / F.lit(86400)).cast("int"))
+    late = F.datediff(landed_day, calendar_date(F.col("access_date"))).cast("long")
+    counts = count_by_key(parsed.select(late.alias("days_late")), "days_late", name="lines")
+    return sort_by_key(counts, "days_late")
+
+
 def daily_access_count(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``access_date, cnt``: login lines per date, in date order."""
     dates = parse_access_log(lines, on_malformed, keep=(), fields=["access_date"])
@@ -106,6 +153,10 @@ def malformed_access_lines_report(spark: SparkSession, folder: str) -> DataFrame
     return malformed_access_lines(_lines(spark, folder))
 
 
+def access_lateness_report(spark: SparkSession, folder: str, on_malformed: str = "drop") -> DataFrame:
+    return access_lateness(_lines(spark, folder), on_malformed)
+
+
 def daily_access_count_report(spark: SparkSession, folder: str, on_malformed: str = "drop") -> DataFrame:
     return daily_access_count(_lines(spark, folder), on_malformed)
 

@@ -194,3 +194,15 @@ def test_sort_extremes_other_order(spark):
     got = rows(extremes.sort_extremes(lines_frame(spark, RECORDS), by=["year", "max_temp"], ascending=[False, True]))
     assert [r[1] for r in got] == ["2002", "2001", "2000", "1999", "1999", "1998"]
     assert [r[0] for r in got] == list(range(1, 7))
+
+
+def test_access_lateness(spark):
+    import datetime as dt
+
+    landed = dt.datetime(2024, 1, 10, 23, 30, tzinfo=dt.timezone.utc)
+    rows_in = [
+        ("f", 0, "u1,2024-01-09", landed), ("f", 14, "u2,2024/1/3", landed), ("f", 26, "u3, 2024-01-10 ", landed),
+        ("f", 42, "u4,2023-02-30", landed), ("f", 56, "user,date", landed), ("f", 66, "bad", landed),
+    ]
+    df = spark.createDataFrame(rows_in, "path string, line_offset bigint, value string, landed_at timestamp")
+    assert rows(access.access_lateness(df, "drop")) == [(None, 2), (0, 1), (1, 1), (7, 1)]

@@ -26,6 +26,7 @@ CASES = {
     "days_by_traffic": (access.days_by_traffic_report, access.DAYS_BY_TRAFFIC_SQL),
     "access_count_by_user": (access.access_count_by_user_report, access.ACCESS_COUNT_BY_USER_SQL),
     "user_daily_access_count": (access.user_daily_access_count_report, access.USER_DAILY_ACCESS_COUNT_SQL),
+    "access_lateness": (access.access_lateness_report, access.ACCESS_LATENESS_SQL),
     "parse_counts": (counts.parse_counts_report, counts.PARSED_COUNT_LINES_SQL),
     "malformed_count_lines": (counts.malformed_count_lines_report, counts.MALFORMED_COUNT_LINES_SQL),
     "access_times_sort": (counts.access_times_sort_report, counts.ACCESS_TIMES_SORT_SQL),
