@@ -57,8 +57,12 @@ def to_micros(value: datetime | int) -> int:
     return round(value.timestamp() * 1_000_000)
 
 
-def _landed_after(mark: int | None) -> Column:
-    # timestamp_micros of a literal folds to a constant, so the filter reaches the scan.
+def landed_after(mark: int | None) -> Column:
+    """Rows landed after ``mark`` (microseconds since the epoch); all rows if None.
+
+    ``timestamp_micros`` of a literal folds to a constant, so the filter
+    reaches the Parquet scan.
+    """
     landed = F.col("landed_at")
     return landed.isNotNull() if mark is None else landed > F.timestamp_micros(F.lit(mark))
 
@@ -81,7 +85,7 @@ def fold_new_lines(
     previous = latest_commit(spark, table)
     mark = int(previous.mark) if previous and previous.mark is not None else None
     if until is None:
-        newest = lines.where(_landed_after(mark)).agg(F.unix_micros(F.max("landed_at")).alias("m")).first()["m"]
+        newest = lines.where(landed_after(mark)).agg(F.unix_micros(F.max("landed_at")).alias("m")).first()["m"]
         if newest is None:
             return previous
         upper = int(newest)
@@ -89,7 +93,7 @@ def fold_new_lines(
         upper = to_micros(until)
         if mark is not None and upper <= mark:
             return previous
-    batch = lines.where(_landed_after(mark) & (F.col("landed_at") <= F.timestamp_micros(F.lit(upper))))
+    batch = lines.where(landed_after(mark) & (F.col("landed_at") <= F.timestamp_micros(F.lit(upper))))
     fresh = aggregate(batch)
     rows = fresh if previous is None else read_commit(spark, table, previous).unionByName(fresh)
     version = 1 if previous is None else previous.version + 1

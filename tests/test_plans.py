@@ -65,9 +65,9 @@ def test_incremental_batch_filter_reaches_scan(spark, folder):
     from pyspark.sql import functions as F
 
     from linetally.sources import read_table
-    from linetally.streaming.incremental import _landed_after, daily_counts
+    from linetally.streaming.incremental import landed_after, daily_counts
 
     lines = read_table(spark, folder, "access_log_lines")
-    batch = lines.where(_landed_after(1_700_000_000_000_000) & (F.col("landed_at") <= F.timestamp_micros(F.lit(1_710_000_000_000_000))))
+    batch = lines.where(landed_after(1_700_000_000_000_000) & (F.col("landed_at") <= F.timestamp_micros(F.lit(1_710_000_000_000_000))))
     plan = daily_counts(batch)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(landed_at" in plan and "LessThanOrEqual(landed_at" in plan
