@@ -79,8 +79,9 @@ def with_position(
     columns = df.columns
     key = [*order, *tiebreak]
     if spread_ties:
-        # Row ids depend only on the input's partitions, so a recomputed task
-        # gives every row the same id and the same range partition again.
+        # Row ids depend only on the input's partitions and their row order;
+        # for input read from files (as in the line-level sorts) a recomputed
+        # task gives every row the same id and the same range partition again.
         df = df.withColumn("_spread", F.monotonically_increasing_id())
         key.append("_spread")
     ranged = df.repartitionByRange(parts, *key)
