@@ -1,9 +1,9 @@
 """Incremental and streaming forms of the counting and extremes jobs.
 
 Both keep their result in a :mod:`keyed table <linetally.streaming.keyed_table>`
-folder: each update writes a complete new snapshot and then publishes it with
-a small commit file, so readers see either the old or the new table and a
-rerun of a failed update changes nothing twice.
+folder: each update writes its own aggregate and then publishes it with a
+small commit file, so readers see either the old or the new table and a rerun
+of a failed update changes nothing twice.
 """
 
 from linetally.streaming.incremental import (

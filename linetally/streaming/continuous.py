@@ -7,11 +7,11 @@ the query's checkpoint records which files each batch read.
 
 Each micro-batch is folded into a keyed table (see
 :mod:`linetally.streaming.keyed_table`) by ``foreachBatch``: the batch is
-aggregated, merged by key with the snapshot of the previous batch and
-published as version ``batch_id + 1``. When a query stops mid-batch and is
-restarted from its checkpoint, Spark replays that batch with the same id and
-the same files; the replay merges onto the same previous version and finds
-its version already committed, so no line is lost or counted twice. There is
+aggregated by key and published as update ``batch_id + 1``; a micro-batch
+writes only its own aggregate. When a query stops mid-batch and is restarted
+from its checkpoint, Spark replays that batch with the same id and the same
+files; the replay builds on the same previous version and finds its version
+already committed, so no line is lost or counted twice. There is
 no watermark: a line for an old date or year counts whenever it arrives.
 
 Malformed lines are skipped by the aggregate and, when a quarantine folder is
@@ -34,14 +34,8 @@ from linetally.operators import (
 from linetally.operators.aggregate import count_by_key
 from linetally.operators.tokenize import tokenize
 from linetally.sources.lines import LINE_SCHEMA
-from linetally.streaming.incremental import (
-    Merge,
-    daily_counts,
-    yearly_reading_extremes,
-    extremes_merge,
-    sum_merge,
-)
-from linetally.streaming.keyed_table import latest_commit, publish, read_commit
+from linetally.streaming.incremental import daily_counts, yearly_reading_extremes
+from linetally.streaming.keyed_table import Rules, extremes_rules, publish, sum_rules
 
 
 @dataclass
@@ -88,19 +82,14 @@ def fold_stream(
     table: str,
     checkpoint: str,
     aggregate: Callable[[DataFrame], DataFrame],
-    merge: Merge,
+    rules: Rules,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a query that folds every micro-batch of ``lines`` into ``table``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        previous = latest_commit(spark, table, before=version)
-        fresh = aggregate(batch)
-        rows = fresh if previous is None else read_commit(spark, table, previous).unionByName(fresh)
-        publish(spark, table, merge(rows), version, batch_id)
+        publish(batch.sparkSession, table, aggregate(batch), batch_id + 1, batch_id, rules)
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -140,7 +129,7 @@ def word_count_stream(
     """Keep ``word, cnt`` current in ``table`` while text line files land in ``source``."""
     lines = read_line_stream(spark, source, max_files_per_trigger)
     result = fold_stream(
-        lines, table, f"{checkpoint.rstrip('/')}/result", word_counts, sum_merge(["word"]),
+        lines, table, f"{checkpoint.rstrip('/')}/result", word_counts, sum_rules(["word"]),
         available_now, interval,
     )
     return StreamHandle(result)
@@ -160,7 +149,7 @@ def daily_access_count_stream(
     lines = read_line_stream(spark, source, max_files_per_trigger)
     base = checkpoint.rstrip("/")
     result = fold_stream(
-        lines, table, f"{base}/result", daily_counts, sum_merge(["access_date"]), available_now, interval
+        lines, table, f"{base}/result", daily_counts, sum_rules(["access_date"]), available_now, interval
     )
     rejected = None
     if quarantine:
@@ -184,7 +173,7 @@ def yearly_extremes_stream(
     lines = read_line_stream(spark, source, max_files_per_trigger)
     base = checkpoint.rstrip("/")
     result = fold_stream(
-        lines, table, f"{base}/result", yearly_reading_extremes, extremes_merge(["year"]), available_now, interval
+        lines, table, f"{base}/result", yearly_reading_extremes, extremes_rules(["year"]), available_now, interval
     )
     rejected = None
     if quarantine:

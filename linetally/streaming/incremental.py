@@ -2,22 +2,23 @@
 
 Each run reads only rows whose ``landed_at`` is after the mark of the newest
 commit and at most ``until`` (default: the newest ``landed_at`` present),
-aggregates them, merges the aggregate with the stored snapshot by key and
-publishes the result with the new mark in one commit. The landed_at filter
+aggregates them by key and publishes the aggregate as an update of the stored
+table, with the new mark, in one commit. The landed_at filter
 reaches the Parquet scan, so row groups and partitions of old files are
 skipped. A run that fails before its commit leaves the table as it was, and
 running it again reads the same rows; a run after a successful commit finds
 nothing new before ``until`` and changes nothing.
 
-The merge is a UNION ALL of the stored rows and the batch aggregate followed
-by one grouped aggregate (sum, or max and min), so existing keys are updated
-and new keys inserted with a single hash exchange and partial aggregation.
-Malformed lines are skipped.
+A run writes only its own aggregate, so its cost follows the batch, not the
+table; the stored rows and the updates combine by key (sum, or max and min)
+when the table is read, and are folded into a new base every few updates.
+Existing keys are thereby updated and new keys inserted. Malformed lines are
+skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,20 +34,7 @@ from linetally.operators import (
     pool_readings,
     sum_by_key,
 )
-from linetally.streaming.keyed_table import Commit, latest_commit, publish, read_commit
-
-Merge = Callable[[DataFrame], DataFrame]
-
-
-def sum_merge(keys: Sequence[str], col: str = "cnt") -> Merge:
-    """Merge rule: counts of a key add up."""
-    return lambda rows: rows.groupBy(*keys).agg(F.sum(col).cast("long").alias(col))
-
-
-def extremes_merge(keys: Sequence[str], max_col: str = "max_temp", min_col: str = "min_temp") -> Merge:
-    """Merge rule: keep the greater maximum and the lesser minimum of a key."""
-    return lambda rows: rows.groupBy(*keys).agg(F.max(max_col).alias(max_col), F.min(min_col).alias(min_col))
-
+from linetally.streaming.keyed_table import Commit, Rules, extremes_rules, latest_commit, publish, sum_rules
 
 def to_micros(value: datetime | int) -> int:
     """Microseconds since the epoch of a zone-aware datetime, or an int as is."""
@@ -72,13 +60,13 @@ def fold_new_lines(
     lines: DataFrame,
     table: str,
     aggregate: Callable[[DataFrame], DataFrame],
-    merge: Merge,
+    rules: Rules,
     until: datetime | int | None = None,
 ) -> Commit | None:
     """Fold lines landed after the stored mark (up to ``until``) into ``table``.
 
-    ``aggregate`` turns a batch of lines into keyed rows; ``merge`` combines
-    stored and new keyed rows. Marks are microseconds since the epoch, so no
+    ``aggregate`` turns a batch of lines into keyed rows; ``rules`` say how
+    rows of one key combine. Marks are microseconds since the epoch, so no
     time zone takes part. Returns the newest commit afterwards, or None when
     the table is still empty.
     """
@@ -94,10 +82,8 @@ def fold_new_lines(
         if mark is not None and upper <= mark:
             return previous
     batch = lines.where(landed_after(mark) & (F.col("landed_at") <= F.timestamp_micros(F.lit(upper))))
-    fresh = aggregate(batch)
-    rows = fresh if previous is None else read_commit(spark, table, previous).unionByName(fresh)
     version = 1 if previous is None else previous.version + 1
-    return publish(spark, table, merge(rows), version, upper)
+    return publish(spark, table, aggregate(batch), version, upper, rules)
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:
@@ -120,18 +106,18 @@ def daily_access_count_incremental(
     spark: SparkSession, lines: DataFrame, table: str, until: datetime | int | None = None
 ) -> Commit | None:
     """Add the login lines of newly landed files to a stored per-date count table."""
-    return fold_new_lines(spark, lines, table, daily_counts, sum_merge(["access_date"]), until)
+    return fold_new_lines(spark, lines, table, daily_counts, sum_rules(["access_date"]), until)
 
 
 def merge_count_tables_incremental(
     spark: SparkSession, lines: DataFrame, table: str, until: datetime | int | None = None
 ) -> Commit | None:
     """Add newly landed stored count lines to one merged key/count table."""
-    return fold_new_lines(spark, lines, table, key_sums, sum_merge(["key"]), until)
+    return fold_new_lines(spark, lines, table, key_sums, sum_rules(["key"]), until)
 
 
 def yearly_extremes_incremental(
     spark: SparkSession, lines: DataFrame, table: str, until: datetime | int | None = None
 ) -> Commit | None:
     """Fold newly landed station summary lines into a stored yearly extremes table."""
-    return fold_new_lines(spark, lines, table, yearly_reading_extremes, extremes_merge(["year"]), until)
+    return fold_new_lines(spark, lines, table, yearly_reading_extremes, extremes_rules(["year"]), until)

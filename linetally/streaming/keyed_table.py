@@ -1,40 +1,85 @@
-"""A keyed result table kept as numbered Parquet snapshots with commit files.
+"""A keyed result table kept as a base snapshot plus update files, with commit files.
 
 Layout of a table folder::
 
-    <table>/v=<version>-<attempt>/part-*.parquet   one complete snapshot per attempt
-    <table>/_commits/<version>.json                {"version": n, "mark": m, "snapshot": "..."}
+    <table>/base-<version>-<attempt>/   full rows as of a version (Parquet)
+    <table>/v=<version>-<attempt>/      the keyed rows of one update (Parquet)
+    <table>/_commits/<version>.json     {"version", "mark", "base", "updates", "keys", "rules"}
 
-A snapshot is written first, into a folder of its own for each attempt, and
-published afterwards by writing its commit file under a temporary name and
-renaming it, which is atomic on HDFS and local file systems. Nothing is ever
+An update writes only its own aggregated rows, so its cost follows the size
+of the batch, not of the table. Readers combine the base and the updates
+listed in the newest commit by key with the table's rules (``sum``, ``max``
+or ``min`` per column). Every ``compact_every`` updates, the update folds the
+base and the updates into a new base, so reads stay cheap.
+
+Every folder is written once, under a name of its own for each attempt, and
+published afterwards by writing the commit file under a temporary name and
+renaming it, which is atomic on HDFS and local file systems. Nothing is
 overwritten or deleted: a failed attempt leaves an unpublished folder behind,
 and a repeated attempt at a version that is already committed keeps the first
-commit. Readers use the highest committed version only, so they never see a
-half-written snapshot, and the ``mark`` (how far the input has been read) is
-stored in the same atomic step as the data it describes.
+commit. Readers use the newest commit only, so they never see a half-written
+update, and the ``mark`` (how far the input has been read) is stored in the
+same atomic step as the data it describes.
 
-Older snapshots are kept; they allow reading an earlier state and can be
-removed by whoever operates the table. File system calls go through Hadoop's
-``FileSystem`` API, so any file system Spark can write to works.
+Older folders are kept; they can be removed by whoever operates the table.
+File system calls go through Hadoop's ``FileSystem`` API, so any file system
+Spark can write to works.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linetally.sources.lines import union_all
 
 COMMITS = "_commits"
 
+# Updates folded into a new base snapshot once this many have piled up.
+COMPACT_EVERY = 8
+
+_AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How rows of one key combine: the key columns and one rule per value column."""
+
+    keys: tuple[str, ...]
+    values: dict[str, str] = field(default_factory=dict)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key; decomposable, so Spark pre-aggregates before the shuffle."""
+        aggs = [_AGGREGATES[rule](name).alias(name) for name, rule in self.values.items()]
+        combined = rows.groupBy(*self.keys).agg(*aggs)
+        return combined.select(
+            *self.keys,
+            *[F.col(n).cast(rows.schema[n].dataType).alias(n) for n in self.values],
+        )
+
+
+def sum_rules(keys: Sequence[str], col: str = "cnt") -> Rules:
+    """Counts of a key add up."""
+    return Rules(tuple(keys), {col: "sum"})
+
+
+def extremes_rules(keys: Sequence[str], max_col: str = "max_temp", min_col: str = "min_temp") -> Rules:
+    """A key keeps the greater maximum and the lesser minimum."""
+    return Rules(tuple(keys), {max_col: "max", min_col: "min"})
+
 
 @dataclass(frozen=True)
 class Commit:
     version: int
     mark: int | None
-    snapshot: str
+    base: str
+    updates: tuple[str, ...]
+    rules: Rules
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,8 +88,8 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _new_snapshot_name(version: int) -> str:
-    return f"v={version:012d}-{uuid.uuid4().hex[:12]}"
+def _new_name(kind: str, version: int) -> str:
+    return f"{kind}{version:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def _commit_files(spark: SparkSession, table: str) -> dict[int, object]:
@@ -70,7 +115,8 @@ def _read_commit_file(spark: SparkSession, table: str, path) -> Commit:
         record = json.loads(reader.readLine())
     finally:
         stream.close()
-    return Commit(int(record["version"]), record.get("mark"), record["snapshot"])
+    rules = Rules(tuple(record["keys"]), dict(record["rules"]))
+    return Commit(int(record["version"]), record.get("mark"), record["base"], tuple(record["updates"]), rules)
 
 
 def commits(spark: SparkSession, table: str) -> list[Commit]:
@@ -93,42 +139,81 @@ def latest_commit(spark: SparkSession, table: str, before: int | None = None) ->
 
 
 def read_commit(spark: SparkSession, table: str, commit: Commit) -> DataFrame:
-    """The snapshot that ``commit`` published."""
-    return spark.read.parquet(f"{table.rstrip('/')}/{commit.snapshot}")
+    """The rows of ``table`` as of ``commit``: its base and updates combined by key."""
+    base = table.rstrip("/")
+    parts = [spark.read.parquet(f"{base}/{name}") for name in (commit.base, *commit.updates)]
+    if len(parts) == 1:
+        return parts[0]
+    return commit.rules.combine(union_all(parts))
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed snapshot of ``table``."""
+    """The rows of ``table`` as of its newest commit."""
     commit = latest_commit(spark, table)
     if commit is None:
         raise FileNotFoundError(f"no committed version in {table}")
     return read_commit(spark, table, commit)
 
 
-def publish(spark: SparkSession, table: str, snapshot: DataFrame, version: int, mark: int | None) -> Commit:
-    """Write ``snapshot`` as ``version`` of ``table`` and commit it with ``mark``.
-
-    Returns the commit that holds for ``version`` afterwards: the new one, or
-    the earlier one when this version had already been committed.
-    """
-    name = _new_snapshot_name(version)
-    snapshot.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{name}")
+def _write_commit(spark: SparkSession, table: str, commit: Commit) -> Commit:
     fs, folder = _fs(spark, f"{table.rstrip('/')}/{COMMITS}")
     fs.mkdirs(folder)
     jvm = spark.sparkContext._jvm
-    final = jvm.org.apache.hadoop.fs.Path(folder, f"{version:012d}.json")
-    staging = jvm.org.apache.hadoop.fs.Path(folder, f".{name}.json.tmp")
+    final = jvm.org.apache.hadoop.fs.Path(folder, f"{commit.version:012d}.json")
+    staging = jvm.org.apache.hadoop.fs.Path(folder, f".{uuid.uuid4().hex}.json.tmp")
+    record = {
+        "version": commit.version,
+        "mark": commit.mark,
+        "base": commit.base,
+        "updates": list(commit.updates),
+        "keys": list(commit.rules.keys),
+        "rules": commit.rules.values,
+    }
     stream = fs.create(staging, False)
     try:
-        record = {"version": version, "mark": mark, "snapshot": name}
         stream.write(json.dumps(record).encode("utf-8"))
     finally:
         stream.close()
     if not fs.exists(final) and fs.rename(staging, final):
-        return Commit(version, mark, name)
+        return commit
     # The version was committed by an earlier attempt; that commit stands.
     fs.delete(staging, False)
-    existing = _commit_files(spark, table).get(version)
+    existing = _commit_files(spark, table).get(commit.version)
     if existing is None:
-        raise OSError(f"could not commit version {version} of {table}")
+        raise OSError(f"could not commit version {commit.version} of {table}")
     return _read_commit_file(spark, table, existing)
+
+
+def publish(
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    version: int,
+    mark: int | None,
+    rules: Rules,
+    compact_every: int = COMPACT_EVERY,
+) -> Commit:
+    """Add the keyed ``rows`` of one update to ``table`` as ``version``, with ``mark``.
+
+    ``rows`` hold the update's values per key (a key may repeat; reads combine
+    them). They are written on their own; when ``compact_every``
+    updates have piled up since the base, the base and the updates are folded
+    into a new base instead. The update builds on the newest commit below
+    ``version``, so repeating it gives the same table. Returns the commit that
+    holds for ``version`` afterwards: the new one, or the earlier one when
+    this version had already been committed.
+    """
+    base = table.rstrip("/")
+    previous = latest_commit(spark, table, before=version)
+    if previous is None:
+        name = _new_name("base-", version)
+        rows.write.mode("errorifexists").parquet(f"{base}/{name}")
+        return _write_commit(spark, table, Commit(version, mark, name, (), rules))
+    if len(previous.updates) + 1 >= compact_every:
+        name = _new_name("base-", version)
+        everything = union_all([read_commit(spark, table, previous), rows])
+        rules.combine(everything).write.mode("errorifexists").parquet(f"{base}/{name}")
+        return _write_commit(spark, table, Commit(version, mark, name, (), rules))
+    name = _new_name("v=", version)
+    rows.write.mode("errorifexists").parquet(f"{base}/{name}")
+    return _write_commit(spark, table, Commit(version, mark, previous.base, (*previous.updates, name), rules))

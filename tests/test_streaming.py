@@ -147,3 +147,24 @@ def test_word_and_extremes_streams(spark, scratch):
         weather.yearly_extremes(_line_table(spark, weather_files), "drop")
     )
     assert sorted(r.value for r in spark.read.parquet(work + "/wq").collect()) == ["STN YEAR", "short line"]
+
+
+def test_updates_fold_into_new_bases(spark, scratch):
+    from linetally.streaming.keyed_table import publish, sum_rules
+
+    table = tempfile.mkdtemp(prefix="keyed-", dir=scratch) + "/table"
+    rules = sum_rules(["key"])
+    expected = {}
+    for version in range(1, 8):
+        rows = [(f"k{version % 3}", version), ("all", 1)]
+        for key, cnt in rows:
+            expected[key] = expected.get(key, 0) + cnt
+        df = spark.createDataFrame(rows, "key string, cnt bigint")
+        publish(spark, table, df, version, version, rules, compact_every=3)
+        # Repeating a committed version changes nothing.
+        publish(spark, table, df, version, version, rules, compact_every=3)
+        assert dict(_rows(read_current(spark, table))) == expected
+    history = commits(spark, table)
+    assert [c.version for c in history] == list(range(1, 8))
+    assert [len(c.updates) for c in history] == [0, 1, 2, 0, 1, 2, 0]
+    assert len({c.base for c in history}) == 3
