@@ -216,3 +216,17 @@ def test_command_line_jobs(spark, scratch):
     assert _parts_in_name_order(ranked) == ["2024-01-01\t1", "2024-01-02\t2"]
     with pytest.raises(SystemExit):
         main(["no_such_job", daily, os.path.join(folder, "x")])
+
+
+def test_spread_only_few_partition_inputs(spark, scratch):
+    from linetally.sources import spread
+
+    folder = _folder(scratch)
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000).selectExpr("cast(id as string) as value").coalesce(1).write.parquet(folder + "/one")
+    spark.range(1000).selectExpr("cast(id as string) as value").repartition(cores).write.parquet(folder + "/many")
+    one = spark.read.parquet(folder + "/one")
+    many = spark.read.parquet(folder + "/many")
+    assert spread(one).rdd.getNumPartitions() == cores
+    assert spread(many) is many
+    assert sorted(r.value for r in spread(one).collect()) == sorted(r.value for r in one.collect())
