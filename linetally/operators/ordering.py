@@ -64,7 +64,9 @@ def with_position(
     num_partitions: int | None = None,
     spread_ties: bool = False,
 ) -> DataFrame:
-    """Add ``name``, the 1-based position of each row in ``order``, and sort by it.
+    """Add ``name``, the 1-based position of each row in ``order``.
+
+    Rows come out in position order: partition by partition, each sorted.
 
     ``tiebreak`` columns join the sort key only to spread rows with equal keys
     over several range partitions; positions of rows equal in ``order`` are
@@ -97,4 +99,6 @@ def with_position(
     rid = ordered["_rid"]
     numbered = ordered.join(F.broadcast(starts), F.shiftright(rid, _ROW_BITS) == starts["_part"])
     position = (F.col("_start") + rid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.lit(1)).cast("long")
-    return numbered.select(*columns, position.alias(name)).sortWithinPartitions(name)
+    # The broadcast join keeps each partition's sorted order, so rows already
+    # come out in position order; no second sort is needed.
+    return numbered.select(*columns, position.alias(name))
