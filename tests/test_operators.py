@@ -93,3 +93,15 @@ def test_positions_without_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     assert [r.pos for r in got] == list(range(1, 501))
     assert [(r.key, r.cnt) for r in got] == sorted(rows, key=lambda r: (r[1], r[0]))
+
+
+def test_positions_without_adaptive_execution(spark):
+    rows = [(f"k{i % 23}", i % 7) for i in range(700)]
+    df = spark.createDataFrame(rows, "key string, cnt bigint")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = with_position(df, ["cnt", "key"], num_partitions=5, spread_ties=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert [r.pos for r in got] == list(range(1, 701))
+    assert [(r.key, r.cnt) for r in got] == sorted(rows, key=lambda r: (r[1], r[0]))
