@@ -227,6 +227,7 @@ def test_spread_only_few_partition_inputs(spark, scratch):
     spark.range(1000).selectExpr("cast(id as string) as value").repartition(cores).write.parquet(folder + "/many")
     one = spark.read.parquet(folder + "/one")
     many = spark.read.parquet(folder + "/many")
-    assert spread(one).rdd.getNumPartitions() == cores
+    assert spread(one, min_bytes=0).rdd.getNumPartitions() == cores
+    assert spread(one) is one
     assert spread(many) is many
-    assert sorted(r.value for r in spread(one).collect()) == sorted(r.value for r in one.collect())
+    assert sorted(r.value for r in spread(one, min_bytes=0).collect()) == sorted(r.value for r in one.collect())
