@@ -231,3 +231,24 @@ def test_spread_only_few_partition_inputs(spark, scratch):
     assert spread(one) is one
     assert spread(many) is many
     assert sorted(r.value for r in spread(one, min_bytes=0).collect()) == sorted(r.value for r in one.collect())
+
+
+def test_export_and_merge_runners(spark, scratch, data_dir):
+    from linetally.plans import counts, extremes
+    from linetally.sources import read_table
+
+    folder = _folder(scratch)
+    tables = os.path.join(data_dir, "odd")
+    exported = os.path.join(folder, "exported")
+    counts.run_export_key_values(spark, os.path.join(tables, "count_lines.parquet"), exported,
+                                 on_malformed="drop", input_format="lines")
+    again = counts.parse_counts(read_text_files(spark, exported), "fail", keep=()).collect()
+    original = counts.parse_counts(read_table(spark, tables, "count_lines"), "drop", keep=()).collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in original)
+
+    merged = os.path.join(folder, "merged")
+    extremes.run_merge_yearly_records(spark, os.path.join(tables, "extreme_lines.parquet"), merged,
+                                      on_malformed="drop", input_format="lines")
+    written = [line.split("\t") for line in _parts_in_name_order(merged)]
+    expected = extremes.merge_yearly_records(read_table(spark, tables, "extreme_lines"), "drop").collect()
+    assert [(y, float(a), float(b)) for y, a, b in written] == [tuple(r) for r in expected]
