@@ -1,9 +1,10 @@
 """What a job does with a line it cannot parse.
 
 ``"fail"`` stops the job with an error that names the line, so no result is
-written from input that was not fully understood. ``"drop"`` skips the line; the same lines can be listed
-for quarantine with the ``malformed_*`` reports, and the parsed rows and the
-malformed rows together cover every input row exactly once.
+written from input that was not fully understood. ``"drop"`` skips the line;
+the same lines can be listed for quarantine with the ``malformed_*``
+functions, and the parsed rows and the malformed rows together cover every
+input row exactly once.
 
 The parsed row is emitted by a generator (``inline`` over a one-element or
 empty array) that also holds the check. A generator decides how many rows

@@ -1,6 +1,6 @@
 """End-to-end jobs: DataFrame-to-DataFrame transforms, reports and file runners.
 
-For every job there are three forms:
+Most jobs come in three forms:
 
 * ``<job>(lines, ...)``: the transform over a DataFrame of lines, usable with
   ``DataFrame.transform``.
