@@ -102,3 +102,15 @@ def test_export_round_trips(spark, folder, scratch):
     records = weather.export_yearly_records(station, "drop")
     back = extremes.parse_extremes(records.select("value"), "drop")
     assert sorted(_rows(back)) == sorted(_rows(weather.yearly_extremes(station, "drop")))
+
+
+def test_frequent_words_bounds_on_text_lines(spark, folder):
+    text = read_table(spark, folder, "text_lines")
+    exact = {r.word: r.cnt for r in words.word_count(text).collect()}
+    n = sum(exact.values())
+    support, error = words.FREQUENT_WORDS_SUPPORT, words.FREQUENT_WORDS_ERROR
+    got = {r.word: r.est_cnt for r in words.frequent_words(text).collect()}
+    assert {w for w, c in exact.items() if c >= support * n} <= set(got)
+    for word, est in got.items():
+        assert exact[word] >= (support - error) * n
+        assert exact[word] - error * n <= est <= exact[word]
