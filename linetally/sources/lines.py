@@ -62,9 +62,11 @@ def _rounds(paths: list[str]) -> list[list[str]]:
 def read_line_tables(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read one or more stored line tables (Parquet) as one bag of lines.
 
-    A path given twice contributes its rows twice.
+    A path given twice contributes its rows twice. The tables are read with
+    the line table schema, so planning reads no file footers.
     """
-    return union_all([spark.read.parquet(*group) for group in _rounds(_as_list(paths))])
+    reader = spark.read.schema(LINE_SCHEMA)
+    return union_all([reader.parquet(*group) for group in _rounds(_as_list(paths))])
 
 
 def read_text_files(
