@@ -41,3 +41,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     stored = saved(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_texts: int) -> DataFrame:
+    """``label, text`` of at most ``max_texts`` documents that ``labels`` marks 0 or 1.
+
+    The documents with the smallest hashes of their ids are taken. A document
+    with several labels counts once, with the largest.
+    """
+    marked = (
+        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    )
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    # The limit bounds the broadcast side.
+    return texts.join(F.broadcast(marked), "doc_id").select("label", "text")
