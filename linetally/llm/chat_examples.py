@@ -19,7 +19,7 @@ END = "<|end|>\n"
 
 def escaped(text: Column) -> Column:
     """``text`` without any control string."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescaped(text: Column) -> Column:
@@ -27,6 +27,16 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def escaped_role(role: Column) -> Column:
+    """``role`` without any control string, the end of the role's own mark included."""
+    return F.regexp_replace(escaped(role), r"\|(\\*)>", r"|$1\\>")
+
+
+def unescaped_role(role: Column) -> Column:
+    """The role that :func:`escaped_role` was given."""
+    return unescaped(F.regexp_replace(role, r"\|(\\*)\\>", r"|$1>"))
+
+
 def prefix_target_examples(conversations: DataFrame) -> DataFrame:
     """One training example for each assistant turn.
 
@@ -48,7 +58,7 @@ def prefix_target_examples(conversations: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
     turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns"))
-    head = lambda t: F.concat(F.lit("<|"), escaped(t["role"]), F.lit("|>\n"))
+    head = lambda t: F.concat(F.lit("<|"), escaped_role(t["role"]), F.lit("|>\n"))
     size = F.size("turns")
     numbered = turns.select(
         "conv_id",
@@ -71,3 +81,35 @@ def prefix_target_examples(conversations: DataFrame) -> DataFrame:
     return formatted.select(
         "conv_id", "example", "text", start.cast("long").alias("loss_start"), length.cast("long").alias("loss_length")
     )
+
+
+def read_back(examples: DataFrame) -> DataFrame:
+    """Digests of conversations as they can be read back from their examples.
+
+    Returns, for each ``conv_id``: ``n_turns``; ``turns_sha256`` of role, line
+    end, text, line end of every turn; ``loss_chars`` and ``loss_sha256`` of all
+    text to train on, unescaped and in order; and ``formatted_chars``, the
+    length of all its examples.
+    """
+    loss = unescaped(F.substring("text", F.col("loss_start") + 1, F.col("loss_length"))).alias("loss")
+    whole = examples.groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("text"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("example", loss)))["loss"], "").alias("loss"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    turns = F.slice(F.split("text", r"<\|end\|>\n"), F.lit(1), F.size(F.split("text", r"<\|end\|>\n")) - 1)
+    return whole.select("conv_id", "loss", "formatted_chars", turns.alias("turns")).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", _plain_turn), ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _plain_turn(turn: Column) -> Column:
+    """Role, line end, text and line end of one formatted turn without its end mark."""
+    head = F.instr(turn, "|>\n")
+    role, text = F.substring(turn, F.lit(3), head - 3), F.substring(turn, head + 3, F.length(turn))
+    return F.concat(unescaped_role(role), F.lit("\n"), unescaped(text), F.lit("\n"))
