@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.common import saved
+from linetally.llm.common import broadcast_if_small, saved
 from linetally.sources.tables import table_path
 
 # A line on at least this many sites is boilerplate.
@@ -38,7 +38,7 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """
     sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
     sites = F.hll_sketch_estimate("sketch")
-    estimates = saved(
+    estimates = broadcast_if_small(
         sketches.select("line", sites.alias("sites")).where(F.col("sites") >= F.lit(min_sites * (1 - NEAR)) - 1)
     )
     sure = F.col("sites") > F.lit(min_sites * (1 + NEAR)) + 1
@@ -81,7 +81,8 @@ def remove_boilerplate(
             F.explode(F.array_except(keys, F.array(_key(F.lit(""))))).alias("line"),
         )
     )
-    boilerplate = spread_lines(lines.select("line", "site"), min_sites)
+    # Sent to the lines where it can be, so that no line's rows meet in one task.
+    boilerplate = broadcast_if_small(spread_lines(lines.select("line", "site"), min_sites))
     found = lines.join(boilerplate, "line").groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
     rows = docs.select(F.col(id_col).alias("doc"), F.struct("*").alias("row"))
