@@ -80,7 +80,10 @@ class LicenseAutomaton:
         self.places[0] = []
         wholes = {(n, self.sizes[n]) for n in range(len(phrases))}
         #: For each state, the phrases that end its run, with their number of words.
-        self.phrases = [[(n, end) for n, end in places if (n, end) in wholes] for places in self.places]
+        self.phrases: list[list[tuple[int, int]]] = [[] for _ in self.step]
+        for state in sorted(range(1, len(self.step)), key=self.length.__getitem__):
+            # A shorter run that ends this one may be a phrase as well.
+            self.phrases[state] = sorted({*wholes.intersection(self.places[state]), *self.phrases[self.back[state]]})
         # For the first two bytes of a word, the lengths of known words as bits.
         self.starts = np.zeros(1 << 16, np.uint64)
         for word in self.vocabulary:

@@ -18,6 +18,7 @@ import heapq
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ CACHED_WORDS = 1_000_000
 _ID = np.dtype("<u4")
 
 
+@cache  # a Python worker keeps its words from task to task
 def word_tokenizer(definition: str) -> Callable[[str | None], bytes]:
     """A function from a text to its token ids, as little-endian 32-bit numbers.
 
