@@ -83,7 +83,8 @@ class LicenseAutomaton:
         self.phrases: list[list[tuple[int, int]]] = [[] for _ in self.step]
         for state in sorted(range(1, len(self.step)), key=self.length.__getitem__):
             # A shorter run that ends this one may be a phrase as well.
-            self.phrases[state] = sorted({*wholes.intersection(self.places[state]), *self.phrases[self.back[state]]})
+            own = {(n, size) for n, size in wholes.intersection(self.places[state]) if size <= self.length[state]}
+            self.phrases[state] = sorted(own.union(self.phrases[self.back[state]]))
         # For the first two bytes of a word, the lengths of known words as bits.
         self.starts = np.zeros(1 << 16, np.uint64)
         for word in self.vocabulary:
