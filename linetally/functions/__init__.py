@@ -4,7 +4,7 @@ from linetally.functions.text import (
     CONTROL_AND_SPACE,
     WHITESPACE_RUN,
     WHITESPACE_CHAR,
-    is_decimal_literal,
+    is_finite_decimal,
     is_signed_integer,
     java_trim,
     nth_field,
@@ -17,7 +17,7 @@ __all__ = [
     "CONTROL_AND_SPACE",
     "WHITESPACE_RUN",
     "WHITESPACE_CHAR",
-    "is_decimal_literal",
+    "is_finite_decimal",
     "is_signed_integer",
     "java_trim",
     "nth_field",

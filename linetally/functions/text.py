@@ -62,9 +62,10 @@ def nth_field(col: Column, sep: str, n: int) -> Column:
     return head if n == 0 else F.substring_index(head, sep, -1)
 
 
-def is_decimal_literal(col: Column) -> Column:
-    """True when ``col`` is a finite decimal number: sign, digits and a point."""
-    return F.coalesce(col.rlike(DECIMAL_LITERAL), F.lit(False))
+def is_finite_decimal(col: Column) -> Column:
+    """True when ``col`` is a decimal number (sign, digits, a point) within a double's range."""
+    finite = F.abs(col.try_cast("double")) < F.lit(float("inf"))
+    return F.coalesce(col.rlike(DECIMAL_LITERAL) & finite, F.lit(False))
 
 
 def is_signed_integer(col: Column) -> Column:

@@ -11,6 +11,7 @@ from linetally.operators.aggregate import (
 from linetally.operators.heavy_hitters import frequent_items
 from linetally.operators.malformed import emit
 from linetally.operators.ordering import (
+    line_place,
     sort_by_count,
     sort_by_key,
     sort_by_record,
@@ -39,6 +40,7 @@ __all__ = [
     "emit",
     "extremes_by_key",
     "frequent_items",
+    "line_place",
     "malformed_access_lines",
     "malformed_count_lines",
     "malformed_extreme_lines",

@@ -16,8 +16,8 @@ The per-task summary is the only Python step, and it stays in Arrow's C++
 kernels: each Arrow batch is counted with ``value_counts`` and folded into the
 summary with the mergeable-summary rule (add counters, subtract the (k+1)-th
 largest value, keep the positive ones); no Python object is made per item.
-Each task emits at most ``k`` rows, so the shuffle carries at most ``k`` rows
-per task whatever the input size.
+Each task emits at most ``k`` rows and its number of items, so the shuffle
+carries at most ``k + 1`` rows per task whatever the input size.
 """
 
 from __future__ import annotations
@@ -63,16 +63,20 @@ def _summaries(k: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = pa.array([], pa.string())
         counts = pa.array([], pa.int64())
+        seen = 0
         for batch in batches:
             column = pc.drop_null(batch.column(0)).cast(pa.string())
             if len(column) == 0:
                 continue
+            seen += len(column)
             batch_counts = pc.value_counts(column)
             items, counts = fold(
                 pa.concat_arrays([items, batch_counts.field("values")]),
                 pa.concat_arrays([counts, batch_counts.field("counts")]),
             )
         yield pa.RecordBatch.from_arrays([items, counts], names=["item", "est"])
+        # The number of items seen goes along as the count of the null item.
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([seen])], names=["item", "est"])
 
     return summarise
 
@@ -89,13 +93,12 @@ def frequent_items(
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = counters_for(error)
-    items = df.select(col)
-    partial = items.mapInArrow(_summaries(k), _SUMMARY_SCHEMA)
+    summaries = df.select(col).mapInArrow(_summaries(k), _SUMMARY_SCHEMA)
+    # The few rows of each task are stored, so the input is read once.
+    partial = summaries.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else summaries.cache()
     totals = partial.groupBy("item").agg(F.sum("est").alias("est"))
-    # N, the number of items, is a scalar subquery counted in the JVM; Spark
-    # runs it once and uses the value as a constant in the filter.
-    n_items = items.select(F.count(col)).scalar()
+    n_items = partial.where(F.col("item").isNull()).select(F.sum("est")).scalar()
     threshold = (F.lit(support) - F.lit(error)) * n_items
-    return totals.where((F.col("est") >= threshold) & (F.col("est") > 0)).select(
+    return totals.where((F.col("est") >= threshold) & (F.col("est") > 0) & F.col("item").isNotNull()).select(
         F.col("item").alias(col), F.col("est").cast("long").alias(name)
     )

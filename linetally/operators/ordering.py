@@ -56,36 +56,35 @@ def sort_by_record(
     return df.orderBy(*directed(by, ascending))
 
 
+def line_place(lines: DataFrame) -> list[str]:
+    """The columns of ``lines`` that tell equal lines apart: file and offset, if present."""
+    return [c for c in ("path", "line_offset") if c in lines.columns]
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[ColumnLike],
     tiebreak: Sequence[ColumnLike] = (),
     name: str = "pos",
     num_partitions: int | None = None,
-    spread_ties: bool = False,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order``.
 
     Rows come out in position order: partition by partition, each sorted.
 
-    ``tiebreak`` columns join the sort key only to spread rows with equal keys
-    over several range partitions; positions of rows equal in ``order`` are
-    interchangeable anyway. With ``spread_ties`` a row id taken before the
-    exchange is the last tie-break, so even identical rows (many copies of one
-    line) spread over many tasks; use it when rows are not unique in
-    ``order``. ``num_partitions`` defaults to the session's shuffle partition
-    count.
+    ``tiebreak`` columns and then all other columns end the sort key. They
+    spread rows with equal keys over several range partitions, and they keep
+    every column in use wherever the partitioned rows are read: a column that
+    only one of the two uses needed would be dropped from the other, which
+    would then sample range bounds of its own. Rows that are equal in all
+    columns are interchangeable and may fall into one partition; give a
+    ``tiebreak`` such as path and offset to rows that have one.
+    ``num_partitions`` defaults to the session's shuffle partition count.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    key = [*order, *tiebreak]
-    if spread_ties:
-        # Row ids depend only on the input's partitions and their row order;
-        # for input read from files (as in the line-level sorts) a recomputed
-        # task gives every row the same id and the same range partition again.
-        df = df.withColumn("_spread", F.monotonically_increasing_id())
-        key.append("_spread")
+    key = [*order, *tiebreak, *(F.col(f"`{c}`") for c in columns)]
     ranged = df.repartitionByRange(parts, *key)
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
         # Without exchange reuse each use would sample its own range bounds;

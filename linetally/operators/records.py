@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from linetally.functions import (
     WHITESPACE_CHAR,
     WHITESPACE_RUN,
-    is_decimal_literal,
+    is_finite_decimal,
     is_signed_integer,
     java_trim,
     nth_field,
@@ -138,7 +138,7 @@ def _field(i: int) -> Column:
 
 def _prefix_reading(field: Column) -> tuple[Column, Column]:
     head = F.substring(field, 1, 3)
-    ok = (F.length(field) >= 3) & is_decimal_literal(head)
+    ok = (F.length(field) >= 3) & is_finite_decimal(head)
     return ok, unsigned_zero(head.cast("double"))
 
 
@@ -187,7 +187,7 @@ def malformed_observation_lines(lines: DataFrame) -> DataFrame:
 
 def _full_reading(field: Column) -> tuple[Column, Column]:
     number = F.regexp_replace(field, r"\*\z", "")
-    return is_decimal_literal(number), unsigned_zero(number.cast("double"))
+    return is_finite_decimal(number), unsigned_zero(number.cast("double"))
 
 
 def parse_observations_full_precision(
@@ -214,8 +214,8 @@ def _extreme_fields() -> tuple[Column, dict[str, Column]]:
     ok = (
         _value().isNotNull()
         & (F.size("_fields") >= 3)
-        & is_decimal_literal(_field(1))
-        & is_decimal_literal(_field(2))
+        & is_finite_decimal(_field(1))
+        & is_finite_decimal(_field(2))
     )
     return ok, {
         "year": _field(0),

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import (
+    line_place,
     malformed_count_lines,
     parse_counts,
     sort_by_key,
@@ -69,15 +70,15 @@ SELECT key || chr(9) || CAST(cnt AS VARCHAR) AS value FROM ({PARSED_COUNT_LINES_
 
 def access_times_sort(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``pos, key, cnt``: every well-formed line, count ascending, ties by key."""
-    parsed = parse_counts(lines, on_malformed, keep=())
-    ranked = with_position(parsed, ["cnt", "key"], spread_ties=True)
+    places = line_place(lines)
+    ranked = with_position(parse_counts(lines, on_malformed, keep=places), ["cnt", "key"], places)
     return ranked.select("pos", "key", "cnt")
 
 
 def sort_counts_by_key(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``pos, key, cnt``: every well-formed line, key order, ties by count."""
-    parsed = parse_counts(lines, on_malformed, keep=())
-    ranked = with_position(parsed, ["key", "cnt"], spread_ties=True)
+    places = line_place(lines)
+    ranked = with_position(parse_counts(lines, on_malformed, keep=places), ["key", "cnt"], places)
     return ranked.select("pos", "key", "cnt")
 
 

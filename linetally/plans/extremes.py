@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import (
+    line_place,
     malformed_extreme_lines,
     parse_extremes,
     pooled_extremes,
@@ -69,8 +70,8 @@ def sort_extremes(
     The default order is the maximum, then the minimum, then the year, all
     ascending; ``by`` and ``ascending`` give another order.
     """
-    parsed = parse_extremes(lines, on_malformed, keep=())
-    ranked = with_position(parsed, directed(by, ascending), spread_ties=True)
+    places = line_place(lines)
+    ranked = with_position(parse_extremes(lines, on_malformed, keep=places), directed(by, ascending), places)
     return ranked.select("pos", *RECORD)
 
 

@@ -15,41 +15,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Smallest input (bytes on storage) worth a round-robin shuffle before heavy parsing.
-SPREAD_MIN_BYTES = 1 << 20
+def spread(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """``df`` dealt round-robin to ``num_partitions`` tasks; unchanged if None.
 
-
-def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread an input read by fewer tasks than the cluster has cores.
-
-    Meant for a DataFrame straight from a file scan, whose partitions are the
-    file splits and are known without running anything.
-
-    An unsplittable input (one compressed file, one Parquet row group) is read
-    by a single task, and everything fused with the scan (parsing, tokenizing,
-    the partial aggregate) would run in that task too. Such an input is
-    redistributed round-robin over the cluster's default parallelism; an input
-    that already has enough partitions, as any large input does, is returned
-    unchanged and costs no shuffle, and so is an input below ``min_bytes``,
-    which one task reads quickly anyway. Jobs whose per-line work is heavy
-    (tokenizing, splitting station lines) use it; for light parsing the
-    shuffle costs more than it saves.
+    Meant for an input that few tasks can read, such as one compressed file,
+    whose parsing would otherwise run in those tasks too. It costs a shuffle
+    of the input, so it is done only where the caller asks for it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < min_bytes:
-        return df
-    return df.repartition(cores)
+    return df if num_partitions is None else df.repartition(num_partitions)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

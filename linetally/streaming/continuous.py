@@ -14,8 +14,7 @@ files; the replay builds on the same previous version and finds its version
 already committed, so no line is lost or counted twice. There is
 no watermark: a line for an old date or year counts whenever it arrives.
 
-Malformed lines are skipped by the aggregate and, when a quarantine folder is
-given, written there by a second query on the same source with Spark's
+Malformed lines are skipped by the aggregate and written to the quarantine folder by a second query on the same source with Spark's
 exactly-once file sink, together with their path and offset.
 """
 
@@ -89,7 +88,10 @@ def fold_stream(
     """Start a query that folds every micro-batch of ``lines`` into ``table``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.sparkSession, table, aggregate(batch), batch_id + 1, batch_id, rules)
+        spark = batch.sparkSession
+        # The query's id is kept in its checkpoint: a new checkpoint is another writer.
+        writer = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        publish(spark, table, aggregate(batch), batch_id + 1, writer, batch_id, rules)
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -140,7 +142,7 @@ def daily_access_count_stream(
     source: str,
     table: str,
     checkpoint: str,
-    quarantine: str | None = None,
+    quarantine: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
@@ -151,11 +153,9 @@ def daily_access_count_stream(
     result = fold_stream(
         lines, table, f"{base}/result", daily_counts, sum_rules(["access_date"]), available_now, interval
     )
-    rejected = None
-    if quarantine:
-        rejected = quarantine_stream(
-            malformed_access_lines(lines), quarantine, f"{base}/quarantine", available_now, interval
-        )
+    rejected = quarantine_stream(
+        malformed_access_lines(lines), quarantine, f"{base}/quarantine", available_now, interval
+    )
     return StreamHandle(result, rejected)
 
 
@@ -164,7 +164,7 @@ def yearly_extremes_stream(
     source: str,
     table: str,
     checkpoint: str,
-    quarantine: str | None = None,
+    quarantine: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
@@ -175,9 +175,7 @@ def yearly_extremes_stream(
     result = fold_stream(
         lines, table, f"{base}/result", yearly_reading_extremes, extremes_rules(["year"]), available_now, interval
     )
-    rejected = None
-    if quarantine:
-        rejected = quarantine_stream(
-            malformed_observation_lines(lines), quarantine, f"{base}/quarantine", available_now, interval
-        )
+    rejected = quarantine_stream(
+        malformed_observation_lines(lines), quarantine, f"{base}/quarantine", available_now, interval
+    )
     return StreamHandle(result, rejected)

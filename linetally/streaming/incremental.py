@@ -36,6 +36,10 @@ from linetally.operators import (
 )
 from linetally.streaming.keyed_table import Commit, Rules, extremes_rules, latest_commit, publish, sum_rules
 
+# Name of these jobs as the writer of a table.
+WRITER = "incremental runs"
+
+
 def to_micros(value: datetime | int) -> int:
     """Microseconds since the epoch of a zone-aware datetime, or an int as is."""
     if isinstance(value, int):
@@ -71,6 +75,8 @@ def fold_new_lines(
     the table is still empty.
     """
     previous = latest_commit(spark, table)
+    if previous and previous.writer != WRITER:
+        raise ValueError(f"{table} is written by {previous.writer}; incremental runs need a table of their own")
     mark = int(previous.mark) if previous and previous.mark is not None else None
     if until is None:
         newest = lines.where(landed_after(mark)).agg(F.unix_micros(F.max("landed_at")).alias("m")).first()["m"]
@@ -83,7 +89,7 @@ def fold_new_lines(
             return previous
     batch = lines.where(landed_after(mark) & (F.col("landed_at") <= F.timestamp_micros(F.lit(upper))))
     version = 1 if previous is None else previous.version + 1
-    return publish(spark, table, aggregate(batch), version, upper, rules)
+    return publish(spark, table, aggregate(batch), version, WRITER, upper, rules)
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Layout of a table folder::
 
     <table>/base-<version>-<attempt>/   full rows as of a version (Parquet)
     <table>/v=<version>-<attempt>/      the keyed rows of one update (Parquet)
-    <table>/_commits/<version>.json     {"version", "mark", "base", "updates", "keys", "rules"}
+    <table>/_commits/<version>.json     {"version", "writer", "mark", "base", "updates", "keys", "rules"}
+    <table>/_commits/_newest            number of the newest version, or of one shortly before it
 
 An update writes only its own aggregated rows, so its cost follows the size
 of the batch, not of the table. Readers combine the base and the updates
@@ -21,6 +22,10 @@ commit. Readers use the newest commit only, so they never see a half-written
 update, and the ``mark`` (how far the input has been read) is stored in the
 same atomic step as the data it describes.
 
+A table has one writer: a stream, known by the query id in its checkpoint, or
+the incremental job. Version numbers and marks mean something to their own
+writer only, so an update by another one is refused with an error.
+
 Older folders are kept; they can be removed by whoever operates the table.
 File system calls go through Hadoop's ``FileSystem`` API, so any file system
 Spark can write to works.
@@ -39,6 +44,7 @@ from pyspark.sql import functions as F
 from linetally.sources.lines import union_all
 
 COMMITS = "_commits"
+NEWEST = "_newest"
 
 # Updates folded into a new base snapshot once this many have piled up.
 COMPACT_EVERY = 8
@@ -76,6 +82,7 @@ def extremes_rules(keys: Sequence[str], max_col: str = "max_temp", min_col: str
 @dataclass(frozen=True)
 class Commit:
     version: int
+    writer: str
     mark: int | None
     base: str
     updates: tuple[str, ...]
@@ -116,7 +123,7 @@ def _read_commit_file(spark: SparkSession, table: str, path) -> Commit:
     finally:
         stream.close()
     rules = Rules(tuple(record["keys"]), dict(record["rules"]))
-    return Commit(int(record["version"]), record.get("mark"), record["base"], tuple(record["updates"]), rules)
+    return Commit(int(record["version"]), record["writer"], record.get("mark"), record["base"], tuple(record["updates"]), rules)
 
 
 def commits(spark: SparkSession, table: str) -> list[Commit]:
@@ -125,17 +132,43 @@ def commits(spark: SparkSession, table: str) -> list[Commit]:
     return [_read_commit_file(spark, table, files[v]) for v in sorted(files)]
 
 
-def latest_commit(spark: SparkSession, table: str, before: int | None = None) -> Commit | None:
-    """The newest commit of ``table``, or the newest below version ``before``.
+def _commit_path(spark: SparkSession, table: str, name: str):
+    fs, path = _fs(spark, f"{table.rstrip('/')}/{COMMITS}/{name}")
+    return fs, path
+
+
+def read_version(spark: SparkSession, table: str, version: int) -> Commit | None:
+    """The commit of one version, or None if there is none."""
+    fs, path = _commit_path(spark, table, f"{version:012d}.json")
+    return _read_commit_file(spark, table, path) if fs.exists(path) else None
+
 
-    Versions are read from the commit file names; only the chosen commit
-    file is opened, so the cost does not grow with the table's history.
+def latest_commit(spark: SparkSession, table: str) -> Commit | None:
+    """The newest commit of ``table``.
+
+    Versions have no gaps, so the search starts at the version noted in the
+    ``_newest`` file and goes on while a next one exists; the cost does not
+    grow with the table's history. Without the file the commits are listed.
     """
-    files = _commit_files(spark, table)
-    versions = [v for v in files if before is None or v < before]
-    if not versions:
-        return None
-    return _read_commit_file(spark, table, files[max(versions)])
+    fs, path = _commit_path(spark, table, NEWEST)
+    if fs.exists(path):
+        stream = fs.open(path)
+        try:
+            noted = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            ).readLine()
+        finally:
+            stream.close()
+        version = int(noted) if noted and noted.isdigit() else 0
+    else:
+        version = 0
+    commit = read_version(spark, table, version)
+    if commit is None:
+        version = max(_commit_files(spark, table), default=0)
+        commit = read_version(spark, table, version)
+    while commit and (following := read_version(spark, table, commit.version + 1)):
+        commit = following
+    return commit
 
 
 def read_commit(spark: SparkSession, table: str, commit: Commit) -> DataFrame:
@@ -163,6 +196,7 @@ def _write_commit(spark: SparkSession, table: str, commit: Commit) -> Commit:
     staging = jvm.org.apache.hadoop.fs.Path(folder, f".{uuid.uuid4().hex}.json.tmp")
     record = {
         "version": commit.version,
+        "writer": commit.writer,
         "mark": commit.mark,
         "base": commit.base,
         "updates": list(commit.updates),
@@ -175,13 +209,18 @@ def _write_commit(spark: SparkSession, table: str, commit: Commit) -> Commit:
     finally:
         stream.close()
     if not fs.exists(final) and fs.rename(staging, final):
+        note = fs.create(jvm.org.apache.hadoop.fs.Path(folder, NEWEST), True)
+        try:
+            note.write(str(commit.version).encode("utf-8"))
+        finally:
+            note.close()
         return commit
     # The version was committed by an earlier attempt; that commit stands.
     fs.delete(staging, False)
-    existing = _commit_files(spark, table).get(commit.version)
+    existing = read_version(spark, table, commit.version)
     if existing is None:
         raise OSError(f"could not commit version {commit.version} of {table}")
-    return _read_commit_file(spark, table, existing)
+    return existing
 
 
 def publish(
@@ -189,6 +228,7 @@ def publish(
     table: str,
     rows: DataFrame,
     version: int,
+    writer: str,
     mark: int | None,
     rules: Rules,
     compact_every: int = COMPACT_EVERY,
@@ -198,22 +238,31 @@ def publish(
     ``rows`` hold the update's values per key (a key may repeat; reads combine
     them). They are written on their own; when ``compact_every``
     updates have piled up since the base, the base and the updates are folded
-    into a new base instead. The update builds on the newest commit below
-    ``version``, so repeating it gives the same table. Returns the commit that
-    holds for ``version`` afterwards: the new one, or the earlier one when
-    this version had already been committed.
+    into a new base instead. The update builds on the version before
+    ``version``. Returns the commit that holds for ``version`` afterwards: the
+    new one, or the earlier one when this version had already been committed.
+
+    Raises ``ValueError`` if the table has another writer than ``writer``, or
+    if the version before is missing.
     """
     base = table.rstrip("/")
-    previous = latest_commit(spark, table, before=version)
+    newest = latest_commit(spark, table)
+    if newest and newest.writer != writer:
+        raise ValueError(f"{table} is written by {newest.writer}; {writer} needs a table of its own")
+    if version > (newest.version if newest else 0) + 1:
+        raise ValueError(f"{table} has no version {version - 1}; {writer} needs the table it began with")
+    if newest and newest.version >= version:
+        return read_version(spark, table, version) or newest
+    previous = newest
     if previous is None:
         name = _new_name("base-", version)
-        rows.write.mode("errorifexists").parquet(f"{base}/{name}")
-        return _write_commit(spark, table, Commit(version, mark, name, (), rules))
+        rules.combine(rows).write.mode("errorifexists").parquet(f"{base}/{name}")
+        return _write_commit(spark, table, Commit(version, writer, mark, name, (), rules))
     if len(previous.updates) + 1 >= compact_every:
         name = _new_name("base-", version)
         everything = union_all([read_commit(spark, table, previous), rows])
         rules.combine(everything).write.mode("errorifexists").parquet(f"{base}/{name}")
-        return _write_commit(spark, table, Commit(version, mark, name, (), rules))
+        return _write_commit(spark, table, Commit(version, writer, mark, name, (), rules))
     name = _new_name("v=", version)
     rows.write.mode("errorifexists").parquet(f"{base}/{name}")
-    return _write_commit(spark, table, Commit(version, mark, previous.base, (*previous.updates, name), rules))
+    return _write_commit(spark, table, Commit(version, writer, mark, previous.base, (*previous.updates, name), rules))

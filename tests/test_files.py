@@ -199,38 +199,27 @@ def test_land_raw_lines_across_splits(spark, scratch):
     assert sorted(tuple(r) for r in landed) == sorted(expected)
 
 
-def test_command_line_jobs(spark, scratch):
-    from linetally.__main__ import main
+def test_login_runners_in_order(spark, scratch):
+    from linetally.plans import access, counts
 
     folder = _folder(scratch)
     _write(os.path.join(folder, "log1.csv"), b"u1,2024-01-02\nu2,2024-01-01\n")
     _write(os.path.join(folder, "log2.csv"), b"u1,2024-01-02\nbad\n")
-    daily = os.path.join(folder, "daily")
+    logs, daily = [os.path.join(folder, n) for n in ("log1.csv", "log2.csv")], os.path.join(folder, "daily")
     with pytest.raises(Exception, match="malformed line"):
-        main(["daily_access_count", os.path.join(folder, "log1.csv"), os.path.join(folder, "log2.csv"), daily])
-    main(["daily_access_count", os.path.join(folder, "log1.csv"), os.path.join(folder, "log2.csv"), daily,
-          "--on-malformed", "drop"])
+        access.run_daily_access_count(spark, logs, daily)
+    access.run_daily_access_count(spark, logs, daily, on_malformed="drop")
     assert _parts_in_name_order(daily) == ["2024-01-01\t1", "2024-01-02\t2"]
-    ranked = os.path.join(folder, "ranked")
-    main(["access_times_sort", daily, ranked])
-    assert _parts_in_name_order(ranked) == ["2024-01-01\t1", "2024-01-02\t2"]
-    with pytest.raises(SystemExit):
-        main(["no_such_job", daily, os.path.join(folder, "x")])
+    counts.run_access_times_sort(spark, daily, os.path.join(folder, "ranked"))
+    assert _parts_in_name_order(os.path.join(folder, "ranked")) == ["2024-01-01\t1", "2024-01-02\t2"]
 
 
-def test_spread_only_few_partition_inputs(spark, scratch):
+def test_spread_only_where_asked(spark):
     from linetally.sources import spread
 
-    folder = _folder(scratch)
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).selectExpr("cast(id as string) as value").coalesce(1).write.parquet(folder + "/one")
-    spark.range(1000).selectExpr("cast(id as string) as value").repartition(cores).write.parquet(folder + "/many")
-    one = spark.read.parquet(folder + "/one")
-    many = spark.read.parquet(folder + "/many")
-    assert spread(one, min_bytes=0).rdd.getNumPartitions() == cores
-    assert spread(one) is one
-    assert spread(many) is many
-    assert sorted(r.value for r in spread(one, min_bytes=0).collect()) == sorted(r.value for r in one.collect())
+    df = spark.range(100).coalesce(1)
+    assert spread(df) is df
+    assert spread(df, 5).rdd.getNumPartitions() == 5
 
 
 def test_export_and_merge_runners(spark, scratch, data_dir):

@@ -33,14 +33,22 @@ def test_positions_on_empty_input(spark):
 
 
 def test_positions_spread_copies_over_partitions(spark):
-    # Two thousand identical rows: only the row id can tell them apart.
-    df = spark.createDataFrame([("hot", 1)] * 2000, "key string, cnt bigint").repartition(4)
-    ranked = with_position(df, ["cnt", "key"], num_partitions=8, spread_ties=True)
+    # Two thousand equal lines, told apart by their offsets only.
+    df = spark.range(2000).select(F.lit("hot").alias("key"), F.lit(1).alias("cnt"), F.col("id").alias("line_offset"))
+    ranked = with_position(df.repartition(4), ["cnt", "key"], ["line_offset"], num_partitions=8)
     assert [r.pos for r in ranked.collect()] == list(range(1, 2001))
     sizes = ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(sizes) > 1 and max(r["count"] for r in sizes) < 2000
 
 
+def test_positions_with_columns_outside_the_order(spark):
+    """Many rows, so that range bounds come from a sample that could differ between two uses."""
+    df = spark.range(400_000).selectExpr("pmod(hash(id), 5000) as a", "id as b", "cast(id % 7 as string) as c")
+    ranked = with_position(df, ["a"]).select("pos", "a")
+    found = ranked.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos"), F.count("*")).first()
+    assert tuple(found) == (1, 400_000, 400_000, 400_000)
+
+
 @pytest.mark.parametrize("skew", [0.0, 0.4])
 def test_frequent_items_bounds(spark, skew):
     rng = random.Random(11)
@@ -88,7 +96,7 @@ def test_positions_without_exchange_reuse(spark):
     df = spark.createDataFrame(rows, "key string, cnt bigint")
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
-        got = with_position(df, ["cnt", "key"], num_partitions=6, spread_ties=True).collect()
+        got = with_position(df, ["cnt", "key"], num_partitions=6).collect()
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert [r.pos for r in got] == list(range(1, 501))
@@ -100,7 +108,7 @@ def test_positions_without_adaptive_execution(spark):
     df = spark.createDataFrame(rows, "key string, cnt bigint")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        got = with_position(df, ["cnt", "key"], num_partitions=5, spread_ties=True).collect()
+        got = with_position(df, ["cnt", "key"], num_partitions=5).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert [r.pos for r in got] == list(range(1, 701))

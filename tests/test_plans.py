@@ -71,3 +71,10 @@ def test_incremental_batch_filter_reaches_scan(spark, folder):
     batch = lines.where(landed_after(1_700_000_000_000_000) & (F.col("landed_at") <= F.timestamp_micros(F.lit(1_710_000_000_000_000))))
     plan = daily_counts(batch)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(landed_at" in plan and "LessThanOrEqual(landed_at" in plan
+
+
+def test_frequent_words_read_the_input_once(spark, folder):
+    df = words.frequent_words_report(spark, folder)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" not in plan  # only the stored summaries are read

@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from linetally.plans import access, weather, words
 from linetally.streaming import (
     daily_access_count_incremental,
@@ -20,7 +22,7 @@ from linetally.streaming import (
     yearly_extremes_incremental,
     yearly_extremes_stream,
 )
-from linetally.streaming.keyed_table import commits
+from linetally.streaming.keyed_table import commits, publish, sum_rules
 
 UTC = dt.timezone.utc
 ZEROS = " ".join(["0"] * 14)
@@ -160,11 +162,42 @@ def test_updates_fold_into_new_bases(spark, scratch):
         for key, cnt in rows:
             expected[key] = expected.get(key, 0) + cnt
         df = spark.createDataFrame(rows, "key string, cnt bigint")
-        publish(spark, table, df, version, version, rules, compact_every=3)
+        publish(spark, table, df, version, "test", version, rules, compact_every=3)
         # Repeating a committed version changes nothing.
-        publish(spark, table, df, version, version, rules, compact_every=3)
+        publish(spark, table, df, version, "test", version, rules, compact_every=3)
         assert dict(_rows(read_current(spark, table))) == expected
     history = commits(spark, table)
     assert [c.version for c in history] == list(range(1, 8))
     assert [len(c.updates) for c in history] == [0, 1, 2, 0, 1, 2, 0]
     assert len({c.base for c in history}) == 3
+
+
+def test_another_writer_is_refused(spark, scratch):
+    """A new checkpoint or another kind of job would miss or repeat lines of the stored table."""
+    work = os.path.join(scratch, "writers")
+    lines = spark.createDataFrame(
+        [("a", 0, "u,2024-01-01", _day(1))],
+        "path string, line_offset bigint, value string, landed_at timestamp",
+    )
+    lines.write.parquet(work + "/landing")
+    run = lambda checkpoint: daily_access_count_stream(
+        spark, work + "/landing", work + "/table", f"{work}/{checkpoint}", f"{work}/{checkpoint}-bad"
+    ).await_termination()
+    run("first")
+    lines.write.mode("append").parquet(work + "/landing")
+    with pytest.raises(Exception, match="needs a table of its own"):
+        run("second")
+    with pytest.raises(ValueError, match="need a table of their own"):
+        daily_access_count_incremental(spark, lines, work + "/table")
+    assert [r.cnt for r in read_current(spark, work + "/table").collect()] == [1]
+    run("first")
+    assert [r.cnt for r in read_current(spark, work + "/table").collect()] == [2]
+
+
+def test_first_update_combines_repeated_keys(spark, scratch):
+    table = os.path.join(scratch, "repeated")
+    rows = spark.createDataFrame([("a", 1), ("a", 2)], "key string, cnt bigint")
+    publish(spark, table, rows, 1, "test", None, sum_rules(["key"]))
+    assert [tuple(r) for r in read_current(spark, table).collect()] == [("a", 3)]
+    with pytest.raises(ValueError, match="has no version"):
+        publish(spark, table, rows, 4, "test", None, sum_rules(["key"]))
