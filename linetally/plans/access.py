@@ -24,6 +24,7 @@ from linetally.operators import (
     malformed_access_lines,
     parse_access_log,
     sort_by_key,
+    sum_by_key,
     with_position,
 )
 from linetally.plans.io import read_inputs
@@ -133,6 +134,26 @@ def access_count_by_user(lines: DataFrame, on_malformed: str = "fail") -> DataFr
     return sort_by_key(count_by_key(users, "user_name"), "user_name")
 
 
+def access_count_by_user_normalized(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
+    """``user_name, cnt``: login lines per case-folded user name, in name order.
+
+    Names are folded by Unicode's full case folding, so ``SS`` and ``ß`` are one
+    name. Spark has no function for it; the folding runs in Python on the
+    distinct names, after their lines have been counted.
+    """
+
+    def folded(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            names = pa.array([name.casefold() for name in batch.column(0).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([names, batch.column(1)], ["user_name", "cnt"])
+
+    users = parse_access_log(lines, on_malformed, keep=(), fields=["user_name"])
+    counts = count_by_key(users, "user_name").select("user_name", "cnt")
+    return sort_by_key(sum_by_key(counts.mapInArrow(folded, "user_name string, cnt bigint"), "user_name"), "user_name")
+
+
 def user_daily_access_count(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``user_name, access_date, cnt``, ordered by user then date."""
     parsed = parse_access_log(lines, on_malformed, keep=())
@@ -169,6 +190,10 @@ def access_count_by_user_report(spark: SparkSession, folder: str, on_malformed:
     return access_count_by_user(_lines(spark, folder), on_malformed)
 
 
+def access_count_by_user_normalized_report(spark: SparkSession, folder: str, on_malformed: str = "drop") -> DataFrame:
+    return access_count_by_user_normalized(_lines(spark, folder), on_malformed)
+
+
 def user_daily_access_count_report(
     spark: SparkSession, folder: str, on_malformed: str = "drop"
 ) -> DataFrame:

@@ -206,3 +206,9 @@ def test_access_lateness(spark):
     ]
     df = spark.createDataFrame(rows_in, "path string, line_offset bigint, value string, landed_at timestamp")
     assert rows(access.access_lateness(df, "drop")) == [(None, 2), (0, 1), (1, 1), (7, 1)]
+
+
+def test_user_names_that_differ_in_case_are_merged(spark):
+    lines = ["ABC,2024-01-01", "abc,2024-01-01", "É,2024-01-01", "é,2024-01-01", "ß,2024-01-01", "SS,2024-01-01", " abc,2024-01-01", ",2024-01-01"]
+    got = rows(access.access_count_by_user_normalized(lines_frame(spark, lines)))
+    assert got == [("", 1), (" abc", 1), ("abc", 2), ("ss", 2), ("é", 2)]
