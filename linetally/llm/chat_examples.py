@@ -58,7 +58,6 @@ def prefix_target_examples(conversations: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
     turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns"))
-    head = lambda t: F.concat(F.lit("<|"), escaped_role(t["role"]), F.lit("|>\n"))
     size = F.size("turns")
     numbered = turns.select(
         "conv_id",
@@ -68,7 +67,7 @@ def prefix_target_examples(conversations: DataFrame) -> DataFrame:
                 (i + 1).alias("last"),
                 ((t["role"] == "assistant") | (i == size - 1)).alias("ends"),
                 F.when(t["role"] == "assistant", F.length(escaped(t["text"]))).otherwise(0).alias("loss_length"),
-                F.concat(head(t), escaped(t["text"]), F.lit(END)).alias("text"),
+                F.concat(F.lit("<|"), escaped_role(t["role"]), F.lit("|>\n"), escaped(t["text"]), F.lit(END)).alias("text"),
             ),
         ).alias("turns"),
     )

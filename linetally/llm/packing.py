@@ -55,9 +55,10 @@ def word_tokenizer(definition: str) -> Callable[[str | None], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     ignores_case = tokenizer.encode("Ab", add_special_tokens=False).ids == tokenizer.encode("ab", add_special_tokens=False).ids
     words: dict[str, bytes] = {"": b""}
-    encode = lambda texts: [
-        np.array(e.ids, _ID).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, _ID).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     stops = dict(zip(("", ".", ","), encode(["", ".", ","])))
 
     def learn(new: list[str]) -> None:

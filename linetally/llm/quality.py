@@ -155,7 +155,10 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> AdditiveModel:
             total += values[at[:, i]]
 
     flat = {(i, j): at[:, i] * BINS + at[:, j] for i, j in combinations(range(rows.shape[1]), 2)}
-    tables = lambda pair: (np.bincount(flat[pair], x, BINS * BINS).reshape(BINS, BINS) for x in rest())
+
+    def tables(pair: tuple[int, int]) -> list[np.ndarray]:
+        return [np.bincount(flat[pair], x, BINS * BINS).reshape(BINS, BINS) for x in rest()]
+
     pairs = tuple(sorted(flat, key=lambda pair: -_quarters(*tables(pair))[0])[:PAIRS])
     double = np.zeros((len(pairs), BINS, BINS))
     for _ in range(PAIR_ROUNDS):

@@ -259,10 +259,14 @@ def near_duplicates(
 
 
 def distinct_documents(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that have the smallest id of their component, with all their columns."""
+    """The documents that have the smallest id of their component, with all their columns.
+
+    Documents without an id belong to no component and stay, and so do all
+    repeated rows of a document that stays.
+    """
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    kept = found.where("id = component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    copies = found.where("id != component").select(F.col("id").alias(id_col)).distinct()
+    return docs.join(copies, id_col, "left_anti")
 
 
 def simhash_groups_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,7 +138,9 @@ def nearest_neighbours(
     def everywhere(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    own = lambda column, count: F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+    def own(column: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
     none = F.lit(None).cast("long")
     sides = (
         points.select(own("ids", shards).alias("shard"), everywhere(groups).alias("group"), none.alias("query"), "ids", "vector")

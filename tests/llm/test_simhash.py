@@ -96,7 +96,8 @@ def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(3, "one two"), (3, "one two"), (None, "one two"), (5, "one two")], SCHEMA)
     found = sorted((r.id, r.component) for r in simhash.near_duplicates(docs, 4, 4).collect())
     assert found == [(3, 3), (3, 3), (5, 3)]
-    assert simhash.distinct_documents(docs, 4, 4).where("doc_id = 5").count() == 0
+    kept = simhash.distinct_documents(docs, 4, 4)
+    assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [None, 3, 3]
     assert simhash.near_duplicates(docs.where("false"), 4, 4).count() == 0
 
 
