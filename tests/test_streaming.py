@@ -180,9 +180,13 @@ def test_another_writer_is_refused(spark, scratch):
         "path string, line_offset bigint, value string, landed_at timestamp",
     )
     lines.write.parquet(work + "/landing")
-    run = lambda checkpoint: daily_access_count_stream(
-        spark, work + "/landing", work + "/table", f"{work}/{checkpoint}", f"{work}/{checkpoint}-bad"
-    ).await_termination()
+
+    def run(checkpoint: str) -> None:
+        quarantine = f"{work}/{checkpoint}-bad"
+        daily_access_count_stream(
+            spark, work + "/landing", work + "/table", f"{work}/{checkpoint}", quarantine
+        ).await_termination()
+
     run("first")
     lines.write.mode("append").parquet(work + "/landing")
     with pytest.raises(Exception, match="needs a table of its own"):
