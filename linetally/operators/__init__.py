@@ -26,6 +26,7 @@ from linetally.operators.records import (
     malformed_observation_lines,
     parse_access_log,
     parse_counts,
+    parse_daily_observations,
     parse_extremes,
     parse_observations,
     parse_observations_full_precision,
@@ -47,6 +48,7 @@ __all__ = [
     "malformed_observation_lines",
     "parse_access_log",
     "parse_counts",
+    "parse_daily_observations",
     "parse_extremes",
     "parse_observations",
     "parse_observations_full_precision",

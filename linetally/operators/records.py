@@ -39,6 +39,9 @@ from linetally.operators.malformed import carried, describe_line, emit, rejected
 
 LINE_KEYS = ("path", "line_offset")
 
+# A 24-hour time, 00:00:00 to 23:59:59.
+CLOCK_TIME = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
 # The number a missing temperature reading reads as after three-character truncation.
 MISSING_READING = 999.0
 # The missing-temperature marker as written in a station summary.
@@ -71,9 +74,12 @@ def _malformed(df: DataFrame, ok: Column) -> DataFrame:
 def _access_fields() -> tuple[Column, dict[str, Column]]:
     line = F.rtrim(_value(), F.lit(","))
     ok = _value().isNotNull() & (F.instr(line, ",") > 0)
+    # With two fields only, the third would read as the second.
+    time = F.when(F.substring_index(line, ",", 2) != line, nth_field(line, ",", 2))
     return ok, {
         "user_name": nth_field(line, ",", 0),
         "access_date": nth_field(line, ",", 1),
+        "hour": F.when(time.rlike(CLOCK_TIME), F.substring(time, 1, 2).cast("int")),
     }
 
 
@@ -86,7 +92,8 @@ def parse_access_log(
     """Login log lines to ``user_name, access_date`` (plus ``keep`` columns).
 
     ``fields`` picks the parsed fields to return; a job that needs only the
-    date does not extract the user name.
+    date does not extract the user name. ``hour`` is a further field: the hour
+    of the optional login time, NULL without a time ``HH:MM:SS``.
     """
     ok, exprs = _access_fields()
     return _parse(lines, ok, {name: exprs[name] for name in fields}, keep, on_malformed)
@@ -155,6 +162,7 @@ def _observation_fields() -> tuple[Column, dict[str, Column]]:
     return ok, {
         "station": _field(0),
         "year": F.substring(_field(2), 1, 4),
+        "month": F.substring(_field(2), 5, 2),
         "high": high,
         "low": low,
     }
@@ -165,16 +173,23 @@ def parse_observations(
     on_malformed: str = "fail",
     keep: Sequence[str] = LINE_KEYS,
     with_station: bool = False,
+    with_month: bool = False,
 ) -> DataFrame:
     """Station summary lines to ``year, high, low`` read from 3-character prefixes.
 
     The missing marker stays as 999.0; -0.0 is given as 0.0. With
-    ``with_station`` the station number (field 0) is kept as ``station``.
+    ``with_station`` the station number (field 0) is kept as ``station``. With
+    ``with_month`` the two characters after the year are kept as ``month``,
+    and a line whose date has no month is malformed.
     """
     split = _split_fields(lines, keep, WHITESPACE_RUN)
     ok, fields = _observation_fields()
     if not with_station:
         fields.pop("station")
+    if with_month:
+        ok = ok & (F.length(_field(2)) >= 6)
+    else:
+        fields.pop("month")
     return _parse(split, ok, fields, keep, on_malformed)
 
 
@@ -206,6 +221,26 @@ def parse_observations_full_precision(
     return _parse(split, ok, fields, keep, on_malformed)
 
 
+def parse_daily_observations(
+    lines: DataFrame, on_malformed: str = "fail", keep: Sequence[str] = LINE_KEYS
+) -> DataFrame:
+    """Station summary lines to one typed record each.
+
+    Returns ``station, secondary_no, obs_date, mean_temp, max_temp, min_temp``
+    (plus ``keep``) at full precision, with NULL for the missing marker. The
+    date must be a calendar date ``YYYYMMDD``.
+    """
+    split = _split_fields(lines, keep, WHITESPACE_RUN)
+    day = F.when(_field(2).rlike(r"\A[0-9]{8}\z"), F.try_to_date(_field(2), "yyyyMMdd"))
+    ok = _value().isNotNull() & (F.size("_fields") >= 19) & day.isNotNull()
+    fields = {"station": _field(0), "secondary_no": _field(1), "obs_date": day}
+    for name, i in (("mean_temp", 3), ("max_temp", 17), ("min_temp", 18)):
+        number_ok, number = _full_reading(_field(i))
+        ok = ok & number_ok
+        fields[name] = F.when(number != F.lit(MISSING_FULL_READING), number)
+    return _parse(split, ok, fields, keep, on_malformed)
+
+
 # yearly records ---------------------------------------------------------------
 
 def _extreme_fields() -> tuple[Column, dict[str, Column]]:

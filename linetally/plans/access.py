@@ -78,8 +78,8 @@ GROUP BY user_name, access_date ORDER BY user_name, access_date
 """
 
 
-# A login date as year, month and day: YYYY-MM-DD or YYYY/M/D.
-DATE_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$"
+# A login date as year, separator, month and day: YYYY-MM-DD or YYYY/M/D.
+DATE_PATTERN = r"\A(\d{4})([-/])(\d{1,2})\2(\d{1,2})\z"
 
 
 def calendar_date(text: Column) -> Column:
@@ -90,7 +90,7 @@ def calendar_date(text: Column) -> Column:
     February 30, gives NULL.
     """
     trimmed = F.trim(text)
-    year, month, day = (F.regexp_extract(trimmed, DATE_PATTERN, i) for i in (1, 2, 3))
+    year, month, day = (F.regexp_extract(trimmed, DATE_PATTERN, i) for i in (1, 3, 4))
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     return F.when(year != "", F.try_to_date(iso, "yyyy-MM-dd"))
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from linetally.plans import access, counts, extremes, quality, weather, words
+from linetally.plans import access, activity, climate, counts, extremes, keywords, quality, weather, words
 
 TABLES = ("text_lines", "access_log_lines", "count_lines", "weather_lines", "extreme_lines", "documents")
 
@@ -51,13 +51,20 @@ CASES = {
     "sort_extremes": (extremes.sort_extremes_report, extremes.SORT_EXTREMES_SQL),
     "merge_yearly_records": (extremes.merge_yearly_records_report, extremes.MERGE_YEARLY_RECORDS_SQL),
     "yearly_station_coverage": (weather.yearly_station_coverage_report, weather.YEARLY_STATION_COVERAGE_SQL),
+    "hourly_access_count": (activity.hourly_access_count_report, activity.HOURLY_ACCESS_COUNT_SQL),
+    "active_users": (activity.active_users_report, activity.ACTIVE_USERS_SQL),
+    "login_retention": (activity.login_retention_report, activity.LOGIN_RETENTION_SQL),
+    "audit_daily_counts": (activity.audit_daily_counts_report, activity.AUDIT_DAILY_COUNTS_SQL),
+    "monthly_extremes": (climate.monthly_extremes_report, climate.MONTHLY_EXTREMES_SQL),
+    "daily_observations": (climate.daily_observations_report, climate.DAILY_OBSERVATIONS_SQL),
+    "file_keywords": (keywords.file_keywords_report, keywords.FILE_KEYWORDS_SQL),
     "duplicate_deliveries": (quality.duplicate_deliveries_report, quality.DUPLICATE_DELIVERIES_SQL),
 }
 
 # Reports whose rows come in a defined order.
 UNORDERED = {"pool_readings", "valid_readings", "tokenize_text", "parse_access_log", "parse_counts",
              "parse_observations", "parse_extremes", "export_key_values", "malformed_access_lines",
-             "malformed_count_lines", "malformed_observation_lines", "malformed_extreme_lines"}
+             "daily_observations", "file_keywords", "malformed_count_lines", "malformed_observation_lines", "malformed_extreme_lines"}
 
 
 def _normal(row):
