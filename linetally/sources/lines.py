@@ -87,9 +87,13 @@ def read_text_files(
     return union_all(frames)
 
 
-# Largest number of file splits whose start offsets are broadcast to the
-# tasks; beyond it the offsets are joined with a shuffle instead.
-MAX_BROADCAST_SPLITS = 500_000
+# Largest number of file splits, first splits not counted, whose start offsets
+# are broadcast to the tasks; beyond it the offsets are joined with a shuffle.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+# Names of files that the reader uncompresses.
+COMPRESSED = r"\.(gz|bz2|lz4|snappy|deflate|zst)\z"
 
 
 def _running_bytes_in_split():
@@ -135,40 +139,52 @@ def land_raw_lines(
     """Turn a folder of raw text files into a line table.
 
     Returns ``path`` (relative to ``root``), ``line_offset``, ``value`` and
-    ``landed_at`` (default: the file's modification time). Offsets assume LF
-    line ends: a line's offset is the UTF-8 byte length of the earlier lines
-    of its file plus one byte per line end.
+    ``landed_at`` (default: the file's modification time). Lines may end in
+    LF, CR LF or CR, and offsets are true byte offsets in the file; invalid
+    UTF-8 bytes become U+FFFD. A byte-order mark is not part of the first
+    line, which still starts at 0. In a compressed file, offsets are those in
+    the uncompressed text without a byte-order mark.
 
-    Files are read in splits as usual, and no line is shuffled:
+    Files are read in splits as usual:
 
     * inside each task, a running byte count over the rows of each split, in
       the order the reader produced them, gives the offset of a line from its
       split's first line (Arrow kernels and numpy on whole batches);
     * a small aggregate, one row per split, with a running sum over the splits
-      of each file gives each split's first offset;
+      of each file gives each split's first offset. A file's first split starts
+      at 0 and needs no row, so small files add nothing to this table;
     * that table is saved (checkpoint when the session has a checkpoint
       folder), counted, and broadcast when it has at most
-      ``MAX_BROADCAST_SPLITS`` rows; a larger one is joined with a shuffle.
+      ``MAX_BROADCAST_SPLITS`` rows, so no line is shuffled; a larger one is
+      joined with a shuffle.
     """
     base = root.rstrip("/")
-    text = spark.read.option("recursiveFileLookup", "true").text(base)
+    # The reader splits at LF only, so no byte but the mark's goes uncounted.
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(base)
     raw = text.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
         (F.octet_length("value") + F.lit(1)).cast("long").alias("_bytes"),
         F.col("value"),
     )
 
-    split_sizes = raw.groupBy("_file", "_split").agg(F.sum("_bytes").alias("_split_bytes"))
-    by_split = Window.partitionBy("_file").orderBy("_split")
-    split_starts = split_sizes.select(
-        "_file",
-        "_split",
-        F.coalesce(
-            F.sum("_split_bytes").over(by_split.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_split_offset"),
+    by_file = Window.partitionBy("_file")
+    earlier = by_file.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    # The last line end may be missing, so a file that has two or three bytes more
+    # than its lines starts with a byte-order mark, which the reader leaves out.
+    uncounted = F.col("_size") - F.sum("_split_bytes").over(by_file)
+    mark = F.when(~F.col("_file").rlike(COMPRESSED) & uncounted.isin(2, 3), 3).otherwise(0)
+    split_starts = (
+        raw.groupBy("_file", "_split", "_size").agg(F.sum("_bytes").alias("_split_bytes"))
+        .select(
+            "_file",
+            "_split",
+            mark.alias("_mark"),
+            F.coalesce(F.sum("_split_bytes").over(earlier), F.lit(0)).alias("_split_offset"),
+        )
+        .where("_split_offset > 0 OR _mark > 0")
     )
     if spark.sparkContext.getCheckpointDir():
         split_starts = split_starts.checkpoint(eager=True)
@@ -178,7 +194,19 @@ def land_raw_lines(
 
     schema = T.StructType([*raw.schema.fields, T.StructField("_in_split", T.LongType())])
     local = raw.mapInArrow(_running_bytes_in_split(), schema)
-    lines = local.join(F.broadcast(split_starts) if small else split_starts, ["_file", "_split"])
+    joined = local.join(F.broadcast(split_starts) if small else split_starts, ["_file", "_split"], "left")
+    start = F.coalesce("_split_offset", F.lit(0)) + F.col("_in_split")
+    start = F.when(start > 0, start + F.coalesce("_mark", F.lit(0))).otherwise(0)
+    # What the reader took for one line may hold several that end in CR.
+    parts = F.split(F.regexp_replace("value", r"\r\z", ""), "\r")
+    several = joined.select("_file", "_mtime", start.alias("_start"), F.col("_mark"), parts.alias("_parts"))
+    lines = several.select("*", F.posexplode("_parts").alias("_part", "value")).withColumn(
+        "_before",
+        F.when(F.col("_part") == 0, 0).otherwise(
+            F.octet_length(F.array_join(F.slice("_parts", F.lit(1), F.col("_part")), "\r")) + 1
+            + F.when(F.col("_start") == 0, F.coalesce("_mark", F.lit(0))).otherwise(0)
+        ),
+    )
 
     # File paths come as URIs: drop scheme and authority, take the part below
     # the root, and undo the percent-encoding ('+' is literal in a path).
@@ -190,8 +218,8 @@ def land_raw_lines(
     stamp = F.col("_mtime") if landed_at is None else F.lit(landed_at).cast("timestamp")
     return lines.select(
         relative.alias("path"),
-        (F.col("_split_offset") + F.col("_in_split")).cast("long").alias("line_offset"),
-        F.col("value"),
+        (F.col("_start") + F.col("_before")).cast("long").alias("line_offset"),
+        F.make_valid_utf8("value").alias("value"),
         stamp.alias("landed_at"),
     )
 

@@ -146,6 +146,30 @@ def test_land_raw_lines_offsets(spark, scratch):
     assert got == sorted(expected)
 
 
+def test_land_raw_lines_line_ends_marks_and_bad_bytes(spark, scratch):
+    folder = _folder(scratch)
+    files = {
+        "ends": b"a\r\nb\rc\n\nd",
+        "marked": b"\xef\xbb\xbfone\rtwo\nthree\r\n",
+        "marked-open": b"\xef\xbb\xbfone\ntwo",
+        "bad": b"x\xffy\nz\n",
+    }
+    for name, content in files.items():
+        _write(os.path.join(folder, name), content)
+    with gzip.open(os.path.join(folder, "packed.gz"), "wb") as file:
+        file.write(b"one\ntwo\n")
+    _write(os.path.join(folder, "empty"), b"")
+    want = {
+        "ends": [(0, "a"), (3, "b"), (5, "c"), (7, ""), (8, "d")],
+        "marked": [(0, "one"), (7, "two"), (11, "three")],
+        "marked-open": [(0, "one"), (7, "two")],
+        "bad": [(0, "x\ufffdy"), (4, "z")],
+        "packed.gz": [(0, "one"), (4, "two")],
+    }
+    got = sorted(tuple(r) for r in land_raw_lines(spark, folder).select("path", "line_offset", "value").collect())
+    assert got == sorted((name, *line) for name, lines in want.items() for line in lines)
+
+
 def test_typed_and_quarantine_runners(spark, scratch, data_dir):
     from linetally.plans import access, counts, extremes, weather
 
