@@ -131,6 +131,21 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     return Profiles(tuple(name for name, _ in found), vectors.astype(np.float32))
 
 
+def _nearest(texts: pa.Array, profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the number of the profile with the largest cosine, and the cosine.
+
+    The number is -1 for a text without letters.
+    """
+    best, score = np.full(len(texts), -1), np.zeros(len(texts))
+    for first, numbers, runs, counts, n in _parts(texts) if profiles.names else ():
+        vectors = _sums(numbers, runs, counts, n)
+        length = np.linalg.norm(vectors, axis=1)
+        cosines = vectors @ profiles.vectors.T / np.where(length, length, 1)[:, None]
+        best[first : first + n] = np.where(length, cosines.argmax(axis=1), -1)
+        score[first : first + n] = np.where(length, cosines.max(axis=1), 0).clip(0, 1)
+    return best, score
+
+
 def identify_language(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, lang, score`` of every document.
 
@@ -142,13 +157,7 @@ def identify_language(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for first, numbers, runs, counts, n in _parts(batch.column(1)) if profiles.names else ():
-                vectors = _sums(numbers, runs, counts, n)
-                length = np.linalg.norm(vectors, axis=1)
-                cosines = vectors @ profiles.vectors.T / np.where(length, length, 1)[:, None]
-                best[first : first + n] = np.where(length, cosines.argmax(axis=1), -1)
-                score[first : first + n] = np.where(length, cosines.max(axis=1), 0).clip(0, 1)
+            best, score = _nearest(batch.column(1), profiles)
             langs = pa.array([profiles.names[i] if i >= 0 else UNKNOWN for i in best.tolist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), langs, pa.array(score)], ["id", "lang", "score"])
 
@@ -161,14 +170,20 @@ def documents_with_language(docs: DataFrame, min_score: float = MIN_SCORE) -> Da
 
     Documents without a letter, and those that resemble none of the languages
     (a cosine under ``min_score``), are left out. If no document names a
-    language there is nothing to compare with and all documents stay.
+    language there is nothing to compare with and all documents stay. Rows are
+    judged one by one as they are read, so nothing is shuffled.
     """
     profiles = learn_profiles(docs.where(~held_out()))
     if not profiles.names:
         return docs
-    found = identify_language(docs, profiles)
-    rejected = found.where((F.col("lang") == UNKNOWN) | (F.col("score") < min_score))
-    return docs.join(rejected.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, score = _nearest(batch.column(place), profiles)
+            yield batch.filter(pa.array((best >= 0) & (score >= min_score)))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages_report(spark: SparkSession, folder: str) -> DataFrame:
