@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.common import saved
+from linetally.llm.common import broadcast_if_small, saved
 from linetally.llm.components import connected_components
 from linetally.sources.tables import table_path
 
@@ -265,7 +265,7 @@ def distinct_documents(docs: DataFrame, shingle: int, max_bits: int, id_col: str
     repeated rows of a document that stays.
     """
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    copies = found.where("id != component").select(F.col("id").alias(id_col)).distinct()
+    copies = broadcast_if_small(found.where("id != component").select(F.col("id").alias(id_col)).distinct())
     return docs.join(copies, id_col, "left_anti")
 
 
