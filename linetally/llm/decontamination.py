@@ -151,7 +151,7 @@ def contaminated_documents(
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = contaminated_documents(docs, benchmark, id_col=id_col).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(found, id_col, "left_anti")
+    return docs.join(broadcast_if_small(found), id_col, "left_anti")
 
 
 def benchmark_leaks_report(spark: SparkSession, folder: str) -> DataFrame:
