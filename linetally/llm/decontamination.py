@@ -6,6 +6,10 @@ typed placeholders. Documents and benchmark items that share a template window
 found, the values in the placeholders are then compared: in a copy, and in a
 question that was given new numbers and names, each value of the item stands
 for one value of the document throughout.
+
+Capitals mark names only where a copy keeps its letter case. Texts therefore have
+a second template, of their words in lower case, in which only numbers and units
+are placeholders. An item is found by either of the two.
 """
 
 from __future__ import annotations
@@ -49,8 +53,23 @@ def _canonical(token: Column) -> Column:
     )
 
 
+def _folded(tokens: Column) -> Column:
+    """The tokens without letter case.
+
+    They go by way of capitals, since those of ß are SS, and in two steps, since
+    Spark reduces ``lower(upper(x))`` to ``lower(x)``.
+    """
+    return F.transform(F.transform(tokens, F.upper), F.lower)
+
+
+def _templates(tokens: Column) -> Column:
+    """``form, canonical``: the template with names as placeholders (0) and the one without letter case (1)."""
+    forms = F.array(F.transform(tokens, _canonical), F.transform(_folded(tokens), _canonical))
+    return F.posexplode(forms).alias("form", "canonical")
+
+
 def _windows(canonical: str, window: int) -> Column:
-    """Hash of each run of ``window`` tokens; null for runs with too few words.
+    """Hash of each run of ``window`` tokens and the template's form.
 
     A text with fewer tokens is one window.
     """
@@ -58,8 +77,8 @@ def _windows(canonical: str, window: int) -> Column:
         return [F.get(canonical, i + k) for k in range(window)]
 
     starts = F.sequence(F.lit(0), F.size(canonical) - window)
-    return F.when(F.size(canonical) >= window, F.transform(starts, lambda i: F.xxhash64(*run(i)))).when(
-        F.size(canonical) > 0, F.array(F.xxhash64(canonical))
+    return F.when(F.size(canonical) >= window, F.transform(starts, lambda i: F.xxhash64("form", *run(i)))).when(
+        F.size(canonical) > 0, F.array(F.xxhash64("form", canonical))
     )
 
 
@@ -82,8 +101,8 @@ def contaminated_documents(
     """``id, item, coverage, exact`` for every document that holds a benchmark item.
 
     ``coverage`` is the share of the item's template windows found in the
-    document, at least ``min_coverage``; ``exact`` says that no placeholder's
-    value was changed. Windows with fewer than ``min_words`` words besides
+    document, at least ``min_coverage``; ``exact`` says that no number, unit or
+    name in them was changed, apart from letter case. Windows with fewer than ``min_words`` words besides
     placeholders are not counted. An item shorter than ``window`` tokens is
     found only in a document with no other tokens.
 
@@ -92,60 +111,72 @@ def contaminated_documents(
     """
     items = saved(
         benchmark.where(F.col(item_col).isNotNull())
-        .select(F.col(item_col).alias("item"), _tokens(F.col(item_text_col)).alias("item_tokens"))
-        .withColumn("canonical", F.transform("item_tokens", _canonical))
+        .select(F.col(item_col).alias("item"), _tokens(F.col(item_text_col)).alias("tokens"))
+        .select(
+            "item", _folded(F.col("tokens")).alias("item_tokens"),
+            F.transform("tokens", lambda t: ~_is_word(_canonical(t))).alias("is_value"),
+            _templates(F.col("tokens")),
+        )
     )
     words = F.size(F.filter(F.slice("canonical", F.col("pos") + 1, F.lit(window)), _is_word))
     item_windows = (
-        items.select("item", "canonical", F.posexplode(_windows("canonical", window)).alias("pos", "window"))
+        items.select("item", "form", "canonical", F.posexplode(_windows("canonical", window)).alias("pos", "window"))
         .where(words >= F.least(F.lit(min_words), F.size("canonical")))
-        .select("window", "item", "pos")
+        .select("window", "item", "form", "pos")
         .distinct()
     )
     item_windows = broadcast_if_small(item_windows)
-    canonical = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.transform(_tokens(F.col(text_col)), _canonical).alias("canonical")
-    )
+    tokens = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("tokens"))
     found = (
-        canonical.select("id", F.posexplode(_windows("canonical", window)).alias("at", "window"))
+        tokens.select("id", _templates(F.col("tokens")))
+        .select("id", F.posexplode(_windows("canonical", window)).alias("at", "window"))
         .join(item_windows, "window")
-        .groupBy("id", "item", (F.col("at") - F.col("pos")).alias("shift"))
+        .groupBy("id", "item", "form", (F.col("at") - F.col("pos")).alias("shift"))
         .agg(F.collect_set("pos").alias("positions"))
     )
     # One row for each place in a document where windows of an item stand in line.
     places = broadcast_if_small(found)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def pair(p: Column) -> Column:
+        slot = ~_is_word(F.get("canonical", p))
+        return F.struct(
+            F.get("item_tokens", p).alias("asked"),
+            F.get("tokens", p + F.col("shift")).alias("found"),
+            slot.alias("slot"),
+            (slot | F.get("is_value", p)).alias("value"),
+        )
+
     pairs = (
         texts.join(places, "id")
-        .withColumn("tokens", _tokens(F.col("text")))
-        .join(items, "item")
+        .withColumn("tokens", _folded(_tokens(F.col("text"))))
+        .join(items, ["item", "form"])
         .select(
-            "id", "item", "positions",
-            F.transform(
-                F.sequence(F.array_min("positions"), F.array_max("positions") + window - 1),
-                lambda p: F.struct(
-                    F.get("item_tokens", p).alias("asked"),
-                    F.get("tokens", p + F.col("shift")).alias("found"),
-                    (~_is_word(F.get("canonical", p))).alias("slot"),
-                ),
-            ).alias("pairs"),
+            "id", "item", "form", "positions",
+            F.transform(F.sequence(F.array_min("positions"), F.array_max("positions") + window - 1), pair).alias("pairs"),
         )
+        .withColumn("pairs", F.array_distinct(F.filter("pairs", lambda p: p["value"] & p["found"].isNotNull())))
     )
-    slots = F.array_distinct(F.filter("pairs", lambda p: p["slot"] & p["found"].isNotNull()))
+    slots = F.filter("pairs", lambda p: p["slot"])
     values = F.array_distinct(F.transform("slots", lambda p: p["asked"]))
     checked = pairs.withColumn("slots", slots).where(F.size(values) >= F.size("slots") * F.lit(min_consistency))
     covered = (
         checked.select(
-            "id", "item", F.explode("positions").alias("pos"),
-            F.forall("slots", lambda p: p["asked"] == p["found"]).alias("exact"),
+            "id", "item", "form", F.explode("positions").alias("pos"),
+            F.forall("pairs", lambda p: p["asked"] == p["found"]).alias("exact"),
         )
-        .groupBy("id", "item")
+        .groupBy("id", "item", "form")
         .agg(F.count_distinct("pos").alias("covered"), F.min("exact").alias("exact"))
     )
-    sizes = item_windows.groupBy("item").agg(F.count("*").alias("windows"))
-    coverage = F.col("covered") / F.col("windows")
-    return covered.join(sizes, "item").select("id", "item", coverage.alias("coverage"), "exact").where(coverage >= min_coverage)
+    sizes = item_windows.groupBy("item", "form").agg(F.count("*").alias("windows"))
+    return (
+        covered.join(sizes, ["item", "form"])
+        .withColumn("coverage", F.col("covered") / F.col("windows"))
+        .where(F.col("coverage") >= min_coverage)
+        .groupBy("id", "item")
+        .agg(F.max("coverage").alias("coverage"), F.min("exact").alias("exact"))
+    )
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:

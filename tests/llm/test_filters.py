@@ -66,3 +66,14 @@ def test_values_must_be_replaced_consistently(spark):
     docs = documents(spark, [(1, mixed, "s"), (2, steady, "s")])
     items = spark.createDataFrame([(1, item, 0)], SCHEMA_ITEMS)
     assert [(r.id, r.exact) for r in contaminated_documents(docs, items).collect()] == [(2, False)]
+
+
+def test_copies_in_another_letter_case_are_found(spark):
+    item = "Anna Berg and Carl Dahl of Essen Straße 5 met Eva Falk and Gustav Holm in Irland before Jan Kern came"
+    filler = "some other words that stand around the copy"
+    texts = [item.upper(), item.lower(), item.upper().replace("CARL", "OTTO"), "ANNA BERG AND NOBODY ELSE CAME TO SEE THE TOWN OF ESSEN"]
+    docs = documents(spark, [(i, f"{filler} {text} {filler}", "s") for i, text in enumerate(texts)])
+    items = spark.createDataFrame([(1, item, 0)], SCHEMA_ITEMS)
+    found = {r.id: (r.coverage, r.exact) for r in contaminated_documents(docs, items).collect()}
+    assert found[0] == found[1] == (1.0, True)
+    assert found.keys() == {0, 1, 2} and found[2][0] < 1
