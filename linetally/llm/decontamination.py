@@ -9,7 +9,8 @@ for one value of the document throughout.
 
 Capitals mark names only where a copy keeps its letter case. Texts therefore have
 a second template, of their words in lower case, in which only numbers and units
-are placeholders. An item is found by either of the two.
+are placeholders. An item is found by either of the two. Where a run has too few
+words for a template, as in sums or short questions, it must be there as it stands.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ MIN_COVERAGE = 0.4
 # Share of the placeholders' values that keep one counterpart.
 MIN_CONSISTENCY = 0.75
 
-TOKEN = r"\p{N}+(?:[.,:]\p{N}+)*|\p{L}+"
+# Letters of scripts that put no spaces between words (Thai to Lao, Burmese, Khmer, Japanese, Chinese).
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+# Each of these letters is a token of its own, so that a copy has the same tokens wherever it stands.
+TOKEN = rf"\p{{N}}+(?:[.,:]\p{{N}}+)*|[\p{{L}}&&[^{UNSPACED}]]+|\p{{L}}"
 UNITS = (
     "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles",
     "mg", "g", "kg", "pound", "pounds", "ton", "tons", "ml", "l", "liter", "liters", "litre", "litres",
@@ -36,6 +40,8 @@ UNITS = (
     "month", "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros", "percent",
 )
 NUMBER, NAME, UNIT = 1, 2, 3
+# Forms of a text: with names as placeholders, without letter case, and without placeholders.
+NAMED, FOLDED, LITERAL = 0, 1, 2
 
 
 def _tokens(text: Column) -> Column:
@@ -46,7 +52,7 @@ def _canonical(token: Column) -> Column:
     """A placeholder's number, or a hash of the word."""
     return (
         F.when(F.lower(token) != token, NAME)
-        .when(F.upper(token) == token, NUMBER)
+        .when((F.upper(token) == token) & token.rlike(r"^\p{N}"), NUMBER)
         .when(token.isin(*UNITS), UNIT)
         .otherwise(F.xxhash64(token))
         .cast("long")
@@ -62,24 +68,21 @@ def _folded(tokens: Column) -> Column:
     return F.transform(F.transform(tokens, F.upper), F.lower)
 
 
-def _templates(tokens: Column) -> Column:
-    """``form, canonical``: the template with names as placeholders (0) and the one without letter case (1)."""
-    forms = F.array(F.transform(tokens, _canonical), F.transform(_folded(tokens), _canonical))
-    return F.posexplode(forms).alias("form", "canonical")
+def _forms(tokens: Column, literal: bool = True) -> Column:
+    """``form, canonical`` for each form of a text, the literal one only if asked for."""
+    forms = [F.transform(tokens, _canonical), F.transform(_folded(tokens), _canonical)]
+    if literal:
+        forms.append(F.transform(_folded(tokens), lambda t: F.xxhash64(t)))
+    return F.posexplode(F.array(*forms)).alias("form", "canonical")
 
 
-def _windows(canonical: str, window: int) -> Column:
-    """Hash of each run of ``window`` tokens and the template's form.
-
-    A text with fewer tokens is one window.
-    """
+def _windows(canonical: str, width: int) -> Column:
+    """Hash of each run of ``width`` tokens and the form; null for texts with fewer tokens."""
     def run(i: Column) -> Column:
-        return [F.get(canonical, i + k) for k in range(window)]
+        return [F.get(canonical, i + k) for k in range(width)]
 
-    starts = F.sequence(F.lit(0), F.size(canonical) - window)
-    return F.when(F.size(canonical) >= window, F.transform(starts, lambda i: F.xxhash64("form", *run(i)))).when(
-        F.size(canonical) > 0, F.array(F.xxhash64("form", canonical))
-    )
+    starts = F.sequence(F.lit(0), F.size(canonical) - width)
+    return F.when(F.size(canonical) >= width, F.transform(starts, lambda i: F.xxhash64("form", *run(i))))
 
 
 def _is_word(value: Column) -> Column:
@@ -102,9 +105,12 @@ def contaminated_documents(
 
     ``coverage`` is the share of the item's template windows found in the
     document, at least ``min_coverage``; ``exact`` says that no number, unit or
-    name in them was changed, apart from letter case. Windows with fewer than ``min_words`` words besides
-    placeholders are not counted. An item shorter than ``window`` tokens is
-    found only in a document with no other tokens.
+    name in them was changed, apart from letter case.
+
+    A window with fewer than ``min_words`` words besides placeholders is found
+    only with the same values. An item shorter than ``window`` tokens is one
+    window; with other names it is found only in a document with no other
+    tokens, since a few common words would match anywhere.
 
     Null and empty texts, and rows without an id, match nothing. Repeated rows
     count once. Other columns are ignored.
@@ -115,21 +121,41 @@ def contaminated_documents(
         .select(
             "item", _folded(F.col("tokens")).alias("item_tokens"),
             F.transform("tokens", lambda t: ~_is_word(_canonical(t))).alias("is_value"),
-            _templates(F.col("tokens")),
+            F.transform(_folded(F.col("tokens")), _canonical).alias("folded"),
+            _forms(F.col("tokens")),
         )
     )
-    words = F.size(F.filter(F.slice("canonical", F.col("pos") + 1, F.lit(window)), _is_word))
+    template = F.when(F.col("form") == NAMED, F.col("canonical")).otherwise(F.col("folded"))
+    words = F.size(F.filter(F.slice(template, F.col("pos") + 1, F.lit(window)), _is_word))
+    width = F.least(F.size("canonical"), F.lit(window))
+    windows = F.coalesce(*[F.when(width == w, _windows("canonical", w)) for w in range(1, window + 1)])
     item_windows = (
-        items.select("item", "form", "canonical", F.posexplode(_windows("canonical", window)).alias("pos", "window"))
-        .where(words >= F.least(F.lit(min_words), F.size("canonical")))
-        .select("window", "item", "form", "pos")
+        items.select("item", "form", "canonical", "folded", width.alias("width"), F.posexplode(windows).alias("pos", "window"))
+        .where(
+            F.when(F.col("form") == NAMED, words >= F.least(F.lit(min_words), F.col("width")))
+            .when(F.col("form") == FOLDED, words >= min_words)
+            .otherwise(words < min_words)
+        )
+        .select("window", "item", "form", "width", "pos")
         .distinct()
     )
     item_windows = broadcast_if_small(item_windows)
+    # Documents are cut only into such windows as the items have.
+    kinds = {(r.form, r.width) for r in item_windows.select("form", "width").distinct().collect()} | {(NAMED, window)}
+    cuts = [
+        F.when(
+            (F.col("form") == form) & (F.lit(form != NAMED or width == window) | (F.size("canonical") == width)),
+            _windows("canonical", width),
+        )
+        for form, width in sorted(kinds)
+    ]
+    # Literal windows stand in for those that the folded template leaves out.
+    item_windows = item_windows.withColumn("form", F.least("form", F.lit(FOLDED)))
     tokens = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), _tokens(F.col(text_col)).alias("tokens"))
     found = (
-        tokens.select("id", _templates(F.col("tokens")))
-        .select("id", F.posexplode(_windows("canonical", window)).alias("at", "window"))
+        tokens.select("id", _forms(F.col("tokens"), literal=any(form == LITERAL for form, _ in kinds)))
+        .select("id", F.explode(F.array(*cuts)).alias("windows"))
+        .select("id", F.posexplode("windows").alias("at", "window"))
         .join(item_windows, "window")
         .groupBy("id", "item", "form", (F.col("at") - F.col("pos")).alias("shift"))
         .agg(F.collect_set("pos").alias("positions"))

@@ -77,3 +77,17 @@ def test_copies_in_another_letter_case_are_found(spark):
     found = {r.id: (r.coverage, r.exact) for r in contaminated_documents(docs, items).collect()}
     assert found[0] == found[1] == (1.0, True)
     assert found.keys() == {0, 1, 2} and found[2][0] < 1
+
+
+def test_copies_of_items_with_few_words_are_found(spark):
+    texts = [
+        "What is the capital of Peru", "12 + 7 = 19, 30 - 4 = 26, 8 * 3 = 24", "Anna, Ben, Carl, Dora, Emil, Frida, Georg, Hanna, Ida",
+        "小明有五个苹果和三个梨他一共有几个水果", "كم عدد التفاحات التي اشتراها أحمد من السوق صباح اليوم", "two words",
+    ]
+    around = ["some text before {} and after", "其他的文字{}还有别的"]
+    rows = [(10 * i + k, a.format(text), "s") for i, text in enumerate(texts) for k, a in enumerate(around)]
+    # Other values, other names and other words.
+    rows += [(90, "so 13 + 8 = 21, 31 - 5 = 26, 9 * 3 = 27", "s"), (91, "we know that Lima is the capital of Peru", "s"), (92, "两个词在这里没有问题的文字", "s")]
+    items = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], SCHEMA_ITEMS)
+    found = {(r.id, r.item, r.coverage, r.exact) for r in contaminated_documents(documents(spark, rows), items).collect()}
+    assert found == {(10 * i + k, i, 1.0, True) for i in range(len(texts)) for k in range(2)}
