@@ -5,6 +5,10 @@ sketches, one per line hash, count it: every task sketches its own lines and
 the sketches are merged, so a line that a third of all documents share costs
 one small sketch per task. Lines whose estimate is close to the threshold are
 counted exactly before anything is removed.
+
+A page copied to many sites has such lines too. They are told from boilerplate
+by the company they keep: boilerplate stands on pages with other content, the
+lines of a copied page only in its copies.
 """
 
 from __future__ import annotations
@@ -17,9 +21,11 @@ from linetally.sources.tables import table_path
 
 # A line on at least this many sites is boilerplate.
 MIN_SITES = 5
-# A document that would lose more than this share of its characters is a copy
-# of a whole page, not a page with boilerplate, and keeps its lines.
+# A document with more than this share of its characters in lines on many sites
+# may be a copy of a whole page.
 MAX_REMOVED_SHARE = 0.5
+# A copied page has at least this many lines that stand only in such documents.
+MIN_COPIED_LINES = 2
 # log2 of the sketch size: a standard error of 1.6 %.
 SKETCH_BITS = 12
 # Estimates within this factor of the threshold are counted exactly.
@@ -65,25 +71,51 @@ def remove_boilerplate(
     these names. The other lines keep their order and text.
 
     Lines are compared without the white space around them; blank lines are
-    never boilerplate. If over ``max_removed_share`` of a text's characters
-    would go, the text stays as it is, since whole copies are a matter for
-    document deduplication. Documents without a site count as one site
+    never boilerplate. Copies of whole pages are a matter for document
+    deduplication: a text with no other lines stays as it is. If over
+    ``max_removed_share`` of a document's characters are in such lines, it also
+    keeps those that stand on fewer than ``min_sites`` sites in other documents,
+    if there are at least ``MIN_COPIED_LINES`` of them. Documents without a site count as one site
     together. Null and empty texts, and documents without an id, are returned
     unchanged. Rows that share an id are treated as one document's parts: a
     line is removed from each of them.
     """
-    keys = F.array_distinct(F.transform(F.split(text_col, "\n"), _key))
+    split = F.transform(F.split(text_col, "\n"), lambda line: F.struct(_key(line).alias("line"), F.length(line).alias("chars")))
     lines = saved(
         docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
         .select(
             F.col(id_col).alias("doc"),
             F.xxhash64(F.coalesce(F.col(site_col).cast("string"), F.lit(""))).alias("site"),
-            F.explode(F.array_except(keys, F.array(_key(F.lit(""))))).alias("line"),
+            F.inline(F.filter(split, lambda x: x["line"] != _key(F.lit("")))),
         )
     )
     # Sent to the lines where it can be, so that no line's rows meet in one task.
-    boilerplate = broadcast_if_small(spread_lines(lines.select("line", "site"), min_sites))
-    found = lines.join(boilerplate, "line").groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    shared = broadcast_if_small(spread_lines(lines.select("line", "site"), min_sites)).withColumn("shared", F.lit(True))
+    found = saved(
+        lines.join(shared, "line", "left")
+        .groupBy("doc")
+        .agg(
+            F.collect_set(F.when(F.col("shared"), F.struct("line", "site"))).alias("places"),
+            (F.sum(F.when(F.col("shared"), F.col("chars")).otherwise(0)) > F.sum("chars") * F.lit(max_removed_share)).alias("mostly"),
+            F.every(F.col("shared").isNotNull()).alias("whole"),
+        )
+        .where(F.size("places") > 0)
+    )
+    # Lines that stand on many sites beside other content.
+    beside = spread_lines(found.where(~F.col("mostly")).select(F.inline("places")), min_sites)
+    beside = broadcast_if_small(beside).withColumn("beside", F.lit(True))
+    copied = F.size("copied") >= MIN_COPIED_LINES
+    mixed = (
+        found.where("mostly and not whole").select("doc", F.explode(F.array_distinct("places.line")).alias("line"))
+        .join(beside, "line", "left")
+        .groupBy("doc")
+        .agg(
+            F.collect_set(F.when(F.col("beside"), F.col("line"))).alias("lines"),
+            F.collect_set(F.when(F.col("beside").isNull(), F.col("line"))).alias("copied"),
+        )
+        .select("doc", F.when(copied, F.col("lines")).otherwise(F.concat("lines", "copied")).alias("lines"))
+    )
+    found = found.where(~F.col("mostly")).select("doc", F.array_distinct("places.line").alias("lines")).unionByName(mixed)
 
     rows = docs.select(F.col(id_col).alias("doc"), F.struct("*").alias("row"))
     text = F.col("row")[text_col]
@@ -92,7 +124,7 @@ def remove_boilerplate(
     shorter = F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n"))
     cleaned = rows.join(found, "doc", "left").select("row", text.alias("before"), shorter.alias("after"))
     gone = F.length("before") - F.length("after")
-    changed = F.col("after").isNotNull() & (gone <= F.length("before") * F.lit(max_removed_share))
+    changed = F.col("after").isNotNull() & (_key(F.translate("after", "\n", "")) != _key(F.lit("")))
     count = F.size(F.split("before", "\n")) - F.when(F.col("after") == "", 0).otherwise(F.size(F.split("after", "\n")))
     columns = [
         F.when(changed, F.col("after")).otherwise(F.col("before")).alias(c) if c == text_col else F.col("row")[c].alias(c)

@@ -27,6 +27,19 @@ def test_lines_on_many_sites_are_removed(spark):
     assert got == want
 
 
+def test_short_pages_lose_shared_lines_and_copied_pages_stay(spark):
+    banner = "We use cookies to make this site better for all of our visitors"
+    page = "First paragraph of an article that many sites print\nSecond paragraph of the article\nThird one"
+    rows = [(i, f"{banner}\nown {i}", f"s{i}") for i in range(6)]
+    rows += [(10 + i, f"{page}\nprinted by {i}", f"s{i}") for i in range(6)]
+    rows += [(20 + i, f"Imprint\n{'a longer text of its own ' * 5}{i}", f"s{i}") for i in range(6)]
+    rows += [(30, f"Imprint\n{page}\nprinted by me", "s1"), (31, page, "s2"), (32, "Imprint\nown", "s3")]
+    got = {r.doc_id: r.text for r in remove_boilerplate(documents(spark, rows)).collect()}
+    want = {i: f"own {i}" for i in range(6)} | {10 + i: f"{page}\nprinted by {i}" for i in range(6)}
+    want |= {20 + i: f"{'a longer text of its own ' * 5}{i}" for i in range(6)}
+    assert got == want | {30: f"{page}\nprinted by me", 31: page, 32: "own"}
+
+
 def test_spread_is_exact_at_the_threshold(spark):
     own = "some more words so that the rest of the page is longer than the shared line"
     for sites, gone in ((39, 0), (40, 1), (41, 1)):
