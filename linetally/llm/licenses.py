@@ -85,6 +85,8 @@ class LicenseAutomaton:
             # A shorter run that ends this one may be a phrase as well.
             own = {(n, size) for n, size in wholes.intersection(self.places[state]) if size <= self.length[state]}
             self.phrases[state] = sorted(own.union(self.phrases[self.back[state]]))
+        #: Fewest neighbouring known words that can hold a phrase or a notice's run.
+        self.shortest = 1 if 1 in self.sizes[:len(phrases)] else 2
         # For the first two bytes of a word, the lengths of known words as bits.
         self.starts = np.zeros(1 << 16, np.uint64)
         for word in self.vocabulary:
@@ -117,13 +119,13 @@ class LicenseAutomaton:
         return len(self.step) - 1
 
     def _known_runs(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Ranges of two or more neighbouring words that may be in the vocabulary."""
+        """Ranges of ``shortest`` or more neighbouring words that may be in the vocabulary."""
         values = np.frombuffer(data + b"\0", np.uint8).astype(np.int64)
         size = ends - starts
         first = values[starts] | np.where(size > 1, values[starts + 1] << 8, 0)
         known = (self.starts[first] >> np.minimum(size, 63).astype(np.uint64)) & np.uint64(1) == 1
         edges = np.flatnonzero(np.diff(np.concatenate(([False], known, [False]))))
-        long = edges[1::2] - edges[::2] > 1
+        long = edges[1::2] - edges[::2] >= self.shortest
         return zip(edges[::2][long].tolist(), edges[1::2][long].tolist())
 
     def scan(self, text: bytes | None) -> tuple[int, dict[int, list[int]], list[tuple[int, int, int, float]]]:

@@ -105,3 +105,8 @@ def test_relaxed_search_finds_nine_in_ten(spark):
     found = {(r.query, r.id) for r in vector_search.nearest_neighbours(docs, F.col("id") % 100 == 0).collect()}
     want = {(q, i) for q, near in neighbours(rows, 20).items() if q % 100 == 0 for _, i in near}
     assert len(found & want) >= 0.9 * len(want)
+
+
+def test_one_word_phrases_count_where_they_stand_alone():
+    _, places, _ = licenses.LicenseAutomaton([("mit", "mit")], []).scan(b"see MIT here, or mit")
+    assert places == {0: [1, 4]}
