@@ -20,11 +20,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.common import saved
-from linetally.sources.tables import table_path
 
 MIN_LETTERS = 7
 MIN_COUNT = 2
@@ -32,8 +31,6 @@ MIN_COUNT = 2
 MIN_RATIO = 10
 RUN = "[A-Za-zÀ-ÿ]"
 
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
 
 def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT, text_col: str = "text") -> DataFrame:
     """``word, n``: the words of all texts with at least so many letters and occurrences.
@@ -46,8 +43,9 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter[str] = Counter()
-            for text in batch.column(0):
-                found.update(letters.findall((text.as_py() or "").translate(_LOWER)))
+            for text in batch.column(0).cast(pa.binary()):
+                # On bytes, only A-Z are lower-cased.
+                found.update(letters.findall((text.as_py() or b"").lower().decode()))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     counts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "word string, n long")
@@ -72,25 +70,29 @@ def pivots(prefix: list[int], costs: list[int]) -> tuple[int, int]:
     return chosen
 
 
-def meeting_keys(word: str, at: int, min_letters: int) -> Iterator[str]:
-    """What a word and any word one edit away have in common if both keep the letter pair at ``at``.
+def keys_behind(word: str, at: int, min_letters: int) -> Iterator[str]:
+    """What a word shares with any word one edit away, if the edit lies behind the letter pair at ``at``.
 
     A key names the length of the shorter word, ``min_letters`` at least, and
-    the letters that are the same in both. The side of the pair with the edit
-    is cut in half if it is the longer one; one half has the edit, and the
+    the letters that are the same in both. If there are more letters behind the
+    pair than before it, they are cut in half: one half has the edit, and the
     other is the same too.
     """
-    n = len(word)
-    for shorter in range(max(n - 1, min_letters), n + 1):
+    for shorter in range(max(len(word) - 1, min_letters), len(word) + 1):
         after = shorter - at - 2  # letters behind the pair, in the shorter word
         if after >= 0:
             half = after // 2 if after >= at else 0
             yield f"{shorter} {word[: at + 2 + half]}>"
             if half:
-                yield f"{shorter} {word[: at + 2]}>{word[n - after + half :]}"
-        before = shorter - n + at  # letters before the pair, in the shorter word
+                yield f"{shorter} {word[: at + 2]}>{word[len(word) - after + half :]}"
+
+
+def keys_before(word: str, at: int, min_letters: int) -> Iterator[str]:
+    """The same as :func:`keys_behind` for an edit before the letter pair."""
+    for shorter in range(max(len(word) - 1, min_letters), len(word) + 1):
+        before = shorter - len(word) + at  # letters before the pair, in the shorter word
         if before >= 0:
-            half = before // 2 if before >= n - at - 2 else 0
+            half = before // 2 if before >= len(word) - at - 2 else 0
             yield f"{shorter} <{word[at - before + half if half else at :]}"
             if half:
                 yield f"{shorter} {word[:half]}<{word[at:]}"
@@ -106,33 +108,43 @@ def near_words(words: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
         raise ValueError("words need at least four letters")
     # At most the square of the number of letters: a few thousand rows.
     pairs = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))
-    held = words.select(F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair").count()
-    order = {r.pair: (r["count"], r.pair) for r in held.collect()}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, keys, pivotal = [], [], []
-            for i, word in enumerate(batch.column(0).to_pylist()):
-                ranks = [order[word[k : k + 2]] for k in range(len(word) - 1)]
-                last = sorted(ranks)[2]
-                prefix = [k for k, rank in enumerate(ranks) if rank <= last]
-                chosen = pivots(prefix, [ranks[k][0] for k in prefix])
-                for at in prefix:
-                    for key in meeting_keys(word, at, min_letters):
-                        row.append(i)
-                        keys.append(xxhash.xxh64_intdigest(key.encode()) - 2**63)
-                        pivotal.append(at in chosen)
-            columns = [pa.array(keys, pa.int64()), pa.array(pivotal, pa.bool_()), *[c.take(pa.array(row, pa.int32())) for c in batch.columns]]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "pivotal", "word", "n"])
-
-    keys = words.select("word", "n").mapInArrow(run, "key long, pivotal boolean, word string, n long")
-    met = keys.where("pivotal").select("key", "word", "n").join(
-        keys.select("key", F.col("word").alias("other"), F.col("n").alias("other_n")), "key"
-    )
+    held = words.select(F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair").count().collect()
+    cost = {r.pair: r["count"] for r in held}
+    order = {pair: rank for rank, pair in enumerate(sorted(cost, key=lambda pair: (cost[pair], pair)))}
+
+    def keys(as_pivots: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row, found, last = [], [], []
+                for i, word in enumerate(batch.column(0).to_pylist()):
+                    ranks = [order[word[k : k + 2]] for k in range(len(word) - 1)]
+                    third = sorted(ranks)[2]
+                    before = behind = [k for k, rank in enumerate(ranks) if rank <= third]
+                    if as_pivots:
+                        # Every edit lies behind the first pivot or before the second.
+                        first, second = pivots(before, [cost[word[k : k + 2]] for k in before])
+                        behind, before = [first], [second]
+                    own = [key for at in behind for key in keys_behind(word, at, min_letters)]
+                    own += [key for at in before for key in keys_before(word, at, min_letters)]
+                    found += [xxhash.xxh64_intdigest(key) - 2**63 for key in own]
+                    row += [i] * len(own)
+                    last += [third] * len(own)
+                columns = [pa.array(found, pa.int64()), pa.array(last, pa.int32()), *[c.take(pa.array(row, pa.int32())) for c in batch.columns]]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "last", "word", "n"])
+
+        return words.select("word", "n").mapInArrow(run, "key long, last int, word string, n long")
+
+    prefixes = keys(False).toDF("key", "other_last", "other", "other_n")
+    # The word whose prefix reaches further into the order meets the other one's pivots.
+    met = keys(True).join(prefixes, "key").where("last <= other_last AND word <> other")
     # Distances above the limit of 1 come as -1.
-    near = met.where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).drop("key")
-    swapped = near.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return near.unionByName(swapped).distinct()
+    near = met.where(F.levenshtein("word", "other", 1) == 1)
+
+    def row(*columns: str) -> Column:
+        return F.struct(*[F.col(c).alias(name) for c, name in zip(columns, ("word", "n", "other", "other_n"))])
+
+    both = F.array(row("word", "n", "other", "other_n"), row("other", "other_n", "word", "n"))
+    return near.select(F.inline(both)).distinct()
 
 
 def group_variants(
