@@ -165,25 +165,32 @@ def identify_language(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id
     return rows.mapInArrow(run, "id long, lang string, score double")
 
 
-def documents_with_language(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose text is in one of the languages of the ``lang`` column.
+def documents_with_language(
+    docs: DataFrame, min_score: float = MIN_SCORE, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """The documents whose text is in one of the languages of the ``lang_col`` column.
 
     Documents without a letter, and those that resemble none of the languages
-    (a cosine under ``min_score``), are left out. If no document names a
-    language there is nothing to compare with and all documents stay. Rows are
-    judged one by one as they are read, so nothing is shuffled.
+    (a cosine under ``min_score``), are left out. A missing language is filled
+    in with the one found; a given one is kept. If no document names a language
+    there is nothing to compare with and all documents stay.
+
+    Only the texts are sent to Python, and only a verdict comes back.
     """
-    profiles = learn_profiles(docs.where(~held_out()))
+    profiles = learn_profiles(docs.where(~held_out()), text_col, lang_col)
     if not profiles.names:
         return docs
-    place = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best, score = _nearest(batch.column(place), profiles)
-            yield batch.filter(pa.array((best >= 0) & (score >= min_score)))
+    def language(texts: pa.Array) -> pa.Array:
+        best, score = _nearest(texts, profiles)
+        return pa.array([profiles.names[i] if i >= 0 and s >= min_score else None for i, s in zip(best.tolist(), score)], pa.string())
 
-    return docs.mapInArrow(run, docs.schema)
+    # Not to be evaluated once for the filter and again for the column.
+    found = F.arrow_udf(language, "string").asNondeterministic()(F.col(text_col).cast("string"))
+    judged = docs.select(F.struct("*").alias("row"), found.alias("found")).where("found IS NOT NULL")
+    return judged.select(
+        *[F.coalesce(F.col("row")[c], "found").alias(c) if c == lang_col else F.col("row")[c].alias(c) for c in docs.columns]
+    )
 
 
 def document_languages_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,15 @@ TIERS = (256, 512, 1024, 2048, 4096)
 END_TOKEN = 2
 STEP_WINDOWS = 16  # longest windows' worth of tokens in a step group
 TASK_BITS = 33  # below the task's number in a sequence id
-# Tokens packed at once, and texts' words kept tokenized in each Python worker.
-CHUNK_TOKENS = 4_000_000
-CACHED_WORDS = 1_000_000
+# Tokens packed at once.
+CHUNK_TOKENS = 1_000_000
+# Memory for tokenized words in each Python worker; longer words are not kept.
+CACHED_BYTES = 24_000_000
+CACHED_LETTERS = 64
 
 _ID = np.dtype("<u4")
+_ENTRY = 50  # bytes of a dictionary's entry
+_SEEN = 1 << 22  # marks for words that came up once
 
 
 @cache  # a Python worker keeps its words from task to task
@@ -44,8 +49,9 @@ def word_tokenizer(definition: str) -> Callable[[str | None], bytes]:
     """A function from a text to its token ids, as little-endian 32-bit numbers.
 
     ``definition`` is the JSON of a tokenizer that never joins characters
-    across a space or line end. Texts are cut there and every distinct word is
-    tokenized once; most words are found among those seen before. A word in
+    across a space or line end. Texts are cut there, and most words are found
+    among the first ``CACHED_BYTES`` of words that came up twice, which hold the
+    frequent ones. The others are tokenized for each text, every distinct word once. A word in
     letters only, perhaps followed by a stop or comma, is looked up in lower
     case without it if the tokenizer's own normalizer makes no difference.
     """
@@ -55,13 +61,16 @@ def word_tokenizer(definition: str) -> Callable[[str | None], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     ignores_case = tokenizer.encode("Ab", add_special_tokens=False).ids == tokenizer.encode("ab", add_special_tokens=False).ids
     words: dict[str, bytes] = {"": b""}
+    free, seen = CACHED_BYTES, bytearray(_SEEN)
 
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, _ID).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     stops = dict(zip(("", ".", ","), encode(["", ".", ","])))
 
-    def learn(new: list[str]) -> None:
+    def learn(new: list[str]) -> dict[str, bytes]:
+        """The words' tokens, which are kept as far as there is room."""
+        nonlocal free
         parts = []
         for word in new:
             stop = word[-1:] if word[-1:] in (".", ",") else ""
@@ -70,20 +79,26 @@ def word_tokenizer(definition: str) -> Callable[[str | None], bytes]:
                 parts.append((word, core.lower() if ignores_case else core, stop))
             else:
                 parts.append((word, word, ""))
-        missing = [core for core in {core for _, core, _ in parts} if core not in words]
-        words.update(zip(missing, encode(missing)))
-        words.update((word, words[core] + stops[stop]) for word, core, stop in parts)
+        found = {core: words.get(core) for _, core, _ in parts}
+        missing = [core for core, ids in found.items() if ids is None]
+        found.update(zip(missing, encode(missing)))
+        found.update([(word, found[core] + stops[stop]) for word, core, stop in parts])
+        if free > 0:
+            again = [word for word in found if len(word) <= CACHED_LETTERS and word not in words and seen[hash(word) % _SEEN]]
+            kept = {word: found[word] for word in again}
+            for word in found:
+                seen[hash(word) % _SEEN] = 1
+            free -= sum(getsizeof(word) + getsizeof(ids) + _ENTRY for word, ids in kept.items())
+            words.update(kept)
+        return found
 
     def tokens(text: str | None) -> bytes:
         own = (text or "").replace("\n", " ").split(" ")
         try:
             return b"".join(map(words.__getitem__, own))
         except KeyError:
-            if len(words) > CACHED_WORDS:
-                words.clear()
-                words[""] = b""
-            learn([word for word in set(own) if word not in words])
-            return b"".join(map(words.__getitem__, own))
+            new = learn([word for word in set(own) if word not in words])
+            return b"".join([new[word] if word in new else words[word] for word in own])
 
     return tokens
 
@@ -245,7 +260,7 @@ def pack_documents(
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The pieces of :func:`pack_documents` with a checksum in place of their tokens.
+    """The pieces of :func:`pack_documents` with their token ids and a checksum of these.
 
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that the
     environment variable ``TOKENIZER_DIR`` names.
@@ -261,9 +276,10 @@ def packed_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         "offset",
         "window",
         "step",
+        "tokens",
     )
 
 
 def packed_documents_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces in training windows of at most 4,096 tokens."""
-    return packed_pieces(spark.read.parquet(table_path(folder, "documents")))
+    """Every document's pieces in training windows of at most 4,096 tokens, without the tokens."""
+    return packed_pieces(spark.read.parquet(table_path(folder, "documents"))).drop("tokens")
