@@ -9,6 +9,8 @@ by ``slack``: 1 gives an exact search, more skips more.
 Distances need a metric, which inner products are not. Every vector gets one
 more coordinate that makes all lengths equal to the longest one's, and queries
 get a 0 there; the nearest vector is then the one with the largest inner product.
+This coordinate must not outweigh the others, so each tree gets vectors of
+similar length.
 """
 
 from __future__ import annotations
@@ -33,11 +35,12 @@ BLOCK_QUERIES = 1024
 
 
 class VantagePointTree:
-    """A tree over the rows of ``vectors``, none longer than ``longest``."""
+    """A tree over the rows of ``vectors``."""
 
-    def __init__(self, vectors: np.ndarray, longest: float):
-        self.vectors, self.square = vectors, longest**2
-        self.extra = np.sqrt(np.maximum(self.square - (vectors**2).sum(axis=1), 0))
+    def __init__(self, vectors: np.ndarray):
+        squares = (vectors**2).sum(axis=1)
+        self.vectors, self.square = vectors, squares.max()
+        self.extra = np.sqrt(self.square - squares)
         self.root = self._node(np.arange(len(vectors)))
 
     def _node(self, rows: np.ndarray):
@@ -58,7 +61,7 @@ class VantagePointTree:
     def search(self, queries: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
         """Inner products and rows of the ``k`` nearest found for each query, in no order.
 
-        Missing ones have row -1.
+        Of equally near ones, the first rows are taken. Missing ones have row -1.
         """
         found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
         lengths = (queries**2).sum(axis=1) + self.square
@@ -69,10 +72,12 @@ class VantagePointTree:
         if not at.size:
             return
         if isinstance(node, np.ndarray):
-            k = scores.shape[1]
-            own = np.concatenate([scores[at], queries[at] @ self.vectors[node].T], axis=1)
-            names = np.concatenate([rows[at], np.broadcast_to(node, (len(at), len(node)))], axis=1)
-            best = np.argpartition(-own, k - 1, axis=1)[:, :k] if own.shape[1] > k else np.arange(k)[None, :]
+            new = queries[at] @ self.vectors[node].T
+            better = new.max(axis=1) >= scores[at].min(axis=1)
+            at, new = at[better], new[better]
+            own = np.concatenate([scores[at], new], axis=1)
+            names = np.concatenate([rows[at], np.broadcast_to(node, new.shape)], axis=1)
+            best = np.lexsort((names, -own), axis=1)[:, : scores.shape[1]]
             scores[at] = np.take_along_axis(own, best, axis=1)
             rows[at] = np.take_along_axis(names, best, axis=1)
             return
@@ -116,8 +121,9 @@ def nearest_neighbours(
     count once. Other columns are ignored.
 
     Equal vectors are searched as one, of which the ``k + 1`` smallest ids can
-    matter. Vectors are dealt to trees of about ``shard_rows``; each tree meets
-    the queries in groups of about ``task_queries``, one group in a task.
+    matter. Vectors are dealt to trees of at most about ``shard_rows``, in each
+    of which the longest is at most twice as long as the shortest. Each tree
+    meets the queries in groups of about ``task_queries``, one group in a task.
     """
     rows = (
         vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -130,30 +136,36 @@ def nearest_neighbours(
         rows.withColumn("copy", smallest).where(F.col("copy") <= k + 1)
         .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    n, longest = points.agg(F.count("*"), F.max(length)).first()
+    # Vectors of length 1 are in the middle of their class.
+    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    bits = F.least(F.coalesce(F.log2(square), F.lit(-2000.0)), F.lit(2000.0))  # squares may round to 0 or overflow
+    kind = [F.size("vector").alias("size"), F.round(bits / 2).cast("int").alias("length")]
+    # A row for every tree: one for each class of lengths and for each ``shard_rows`` vectors.
+    trees = saved(
+        points.groupBy(*kind).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+        .select("size", "length", "shards", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    )
     queries = rows.where(is_query)
-    shards, groups = -(-n // shard_rows) or 1, -(-queries.count() // task_queries) or 1
-
-    def everywhere(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def own(column: str, count: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+    groups = -(-queries.count() // task_queries) or 1
 
     none = F.lit(None).cast("long")
     sides = (
-        points.select(own("ids", shards).alias("shard"), everywhere(groups).alias("group"), none.alias("query"), "ids", "vector")
+        points.select("ids", "vector", *kind)
+        .join(F.broadcast(trees.where("shard = 0").drop("shard")), ["size", "length"])
+        .select(
+            "size", "length", F.pmod(F.xxhash64("ids"), "shards").cast("int").alias("shard"),
+            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), none.alias("query"), "ids", "vector",
+        )
         .unionByName(
-            queries.select(
-                everywhere(shards).alias("shard"), own("id", groups).alias("group"), F.col("id").alias("query"),
-                F.array().cast("array<long>").alias("ids"), "vector",
+            queries.withColumn("size", F.size("vector")).join(F.broadcast(trees), "size")
+            .select(
+                "size", "length", "shard", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group"),
+                F.col("id").alias("query"), F.array().cast("array<long>").alias("ids"), "vector",
             )
         )
-        .select(F.struct("shard", "group", F.size("vector").alias("size")).alias("cell"), "query", "ids", "vector")
-        .select(F.xxhash64("cell").alias("cell"), "query", "ids", "vector")
-        .repartition(shards * groups, "cell")
-        .sortWithinPartitions("cell", F.col("query").asc_nulls_first())
+        .select(F.xxhash64("size", "length", "shard", "group").alias("cell"), "query", "ids", "vector")
+        .repartition(max(1, trees.count() * groups), "cell")
+        .sortWithinPartitions("cell", F.col("query").asc_nulls_first(), "ids")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +186,7 @@ def nearest_neighbours(
                     parts.append(matrix)
                     ids.extend(part.column(2).to_pylist())
                 elif parts:
-                    tree = tree or VantagePointTree(np.concatenate(parts), longest)
+                    tree = tree or VantagePointTree(np.concatenate(parts))
                     for at in range(0, b - a, BLOCK_QUERIES):
                         yield answers(tree, ids, part.column(1).slice(at, BLOCK_QUERIES), matrix[at : at + BLOCK_QUERIES])
 

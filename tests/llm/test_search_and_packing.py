@@ -94,13 +94,20 @@ def test_exact_search_matches_brute_force(spark):
     for r in found.orderBy("query", "rank").collect():
         got.setdefault(r.query, []).append((-r.score, r.id))
     want = neighbours(rows, 8)
-    assert {q: [s for s, _ in v] for q, v in got.items()} == {q: [s for s, _ in v] for q, v in want.items() if v}
+    assert got == {q: v for q, v in want.items() if v}
     assert vector_search.nearest_neighbours(docs.where("false"), F.lit(True)).count() == 0
 
 
-def test_relaxed_search_finds_nine_in_ten(spark):
+@pytest.mark.parametrize("longest", [1, 10, 100])
+def test_relaxed_search_finds_nine_in_ten(spark, longest):
+    """With vectors of about one length, of lengths from 1 to 10, and with one a hundred times longer."""
     rng = np.random.default_rng(6)
-    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(3000, 32)))]
+    vectors = rng.normal(size=(3000, 32))
+    if longest == 10:
+        vectors *= rng.uniform(1, 10, (3000, 1))
+    elif longest == 100:
+        vectors[7] *= 100
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {(r.query, r.id) for r in vector_search.nearest_neighbours(docs, F.col("id") % 100 == 0).collect()}
     want = {(q, i) for q, near in neighbours(rows, 20).items() if q % 100 == 0 for _, i in near}
