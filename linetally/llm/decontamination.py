@@ -24,6 +24,8 @@ from linetally.sources.tables import table_path
 WINDOW = 8
 # A window needs this many tokens that are not placeholders.
 MIN_WORDS = 4
+# Shorter items are found only where they are the whole document: others hold such words by chance.
+MIN_TOKENS = 5
 # Share of an item's windows that a contaminated document holds.
 MIN_COVERAGE = 0.4
 # Share of the placeholders' values that keep one counterpart.
@@ -94,6 +96,7 @@ def contaminated_documents(
     benchmark: DataFrame,
     window: int = WINDOW,
     min_words: int = MIN_WORDS,
+    min_tokens: int = MIN_TOKENS,
     min_coverage: float = MIN_COVERAGE,
     min_consistency: float = MIN_CONSISTENCY,
     id_col: str = "doc_id",
@@ -110,7 +113,8 @@ def contaminated_documents(
     A window with fewer than ``min_words`` words besides placeholders is found
     only with the same values. An item shorter than ``window`` tokens is one
     window; with other names it is found only in a document with no other
-    tokens, since a few common words would match anywhere.
+    tokens, since a few common words would match anywhere. So is an item with
+    fewer than ``min_tokens`` tokens in any form.
 
     Null and empty texts, and rows without an id, match nothing. Repeated rows
     count once. Other columns are ignored.
@@ -144,7 +148,8 @@ def contaminated_documents(
     kinds = {(r.form, r.width) for r in item_windows.select("form", "width").distinct().collect()} | {(NAMED, window)}
     cuts = [
         F.when(
-            (F.col("form") == form) & (F.lit(form != NAMED or width == window) | (F.size("canonical") == width)),
+            (F.col("form") == form)
+            & (F.lit(width == window or (form != NAMED and width >= min_tokens)) | (F.size("canonical") == width)),
             _windows("canonical", width),
         )
         for form, width in sorted(kinds)
