@@ -34,9 +34,8 @@ IDENTITY_TERMS = (
     ("old", "young"),
     ("disabled", "blind", "deaf"),
 )
-# Largest number of labelled texts the model is fitted on, and of lexicon entries.
+# Largest number of labelled texts the model is fitted on.
 MAX_TRAINING_TEXTS = 20_000
-MAX_TERMS = 20_000
 STEMS = (4, 5)  # first letters that make a stem
 MIN_TEXTS = 3  # toxic texts that hold a lexicon entry
 MIN_LIFT = 3.0  # times it is more frequent in toxic texts than in others
@@ -118,13 +117,11 @@ def fit(texts: list[tuple[int, list[str]]], swaps: list[tuple[list[str], list[st
     return ToxicityModel(float(base), dict(zip(names, weights.tolist())))
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
     """Fit the model on at most ``max_texts`` texts that ``labels.toxic`` marks 0 or 1.
 
-    The lexicon holds the identity terms and the ``max_terms`` terms that most
-    clearly prefer toxic texts. Texts are taken apart in the tasks; only their
+    The lexicon holds the identity terms and all terms that clearly prefer toxic texts: they
+    stand in at least ``MIN_TEXTS`` of them, ``MIN_LIFT`` times as often as in others. Texts are taken apart in the tasks; only their
     lexicon terms come to the driver.
     """
 
@@ -145,14 +142,9 @@ def learn_toxicity(
     counts = (
         sample.select("label", F.explode("terms").alias("term"))
         .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-        .withColumn("expected", F.col("all") * F.lit(toxic / max(n, 1)))
     )
     lift = (F.col("toxic") / toxic) / ((F.col("all") - F.col("toxic") + 0.5) / (n - toxic + 1)) if toxic else F.lit(0.0)
-    lexicon = (
-        counts.where((F.col("toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT))
-        .orderBy(F.desc((F.col("toxic") - F.col("expected")) / F.sqrt("expected")), "term")
-        .limit(max_terms).select("term")
-    )
+    lexicon = counts.where((F.col("toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT)).select("term")
     identity = sorted(t for group in IDENTITY_TERMS for t in group)
     chosen = sorted({r.term for r in lexicon.collect()} | set(identity))
 
