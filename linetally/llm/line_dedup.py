@@ -6,9 +6,8 @@ the sketches are merged, so a line that a third of all documents share costs
 one small sketch per task. Lines whose estimate is close to the threshold are
 counted exactly before anything is removed.
 
-A page copied to many sites has such lines too. They are told from boilerplate
-by the company they keep: boilerplate stands on pages with other content, the
-lines of a copied page only in its copies.
+Each of them stays in one document, so that nothing vanishes from the corpus
+that was said only in shared lines.
 """
 
 from __future__ import annotations
@@ -16,16 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.common import broadcast_if_small, saved
+from linetally.llm.common import broadcast_if_small, join_spread, saved
 from linetally.sources.tables import table_path
 
 # A line on at least this many sites is boilerplate.
 MIN_SITES = 5
-# A document with more than this share of its characters in lines on many sites
-# may be a copy of a whole page.
-MAX_REMOVED_SHARE = 0.5
-# A copied page has at least this many lines that stand only in such documents.
-MIN_COPIED_LINES = 2
 # log2 of the sketch size: a standard error of 1.6 %.
 SKETCH_BITS = 12
 # Estimates within this factor of the threshold are counted exactly.
@@ -59,7 +53,6 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
-    max_removed_share: float = MAX_REMOVED_SHARE,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
@@ -71,51 +64,34 @@ def remove_boilerplate(
     these names. The other lines keep their order and text.
 
     Lines are compared without the white space around them; blank lines are
-    never boilerplate. Copies of whole pages are a matter for document
-    deduplication: a text with no other lines stays as it is. If over
-    ``max_removed_share`` of a document's characters are in such lines, it also
-    keeps those that stand on fewer than ``min_sites`` sites in other documents,
-    if there are at least ``MIN_COPIED_LINES`` of them. Documents without a site count as one site
-    together. Null and empty texts, and documents without an id, are returned
-    unchanged. Rows that share an id are treated as one document's parts: a
-    line is removed from each of them.
+    never boilerplate. The document with the smallest id that holds such a line
+    keeps it. A text made only of such lines stays as it is: copies of whole
+    pages are a matter for document deduplication. Documents without a site
+    count as one site together. Null and empty texts, and documents without an
+    id, are returned unchanged. Rows that share an id are treated as one
+    document's parts: a line is removed from, or kept in, each of them. Texts
+    of any length are treated alike.
     """
-    split = F.transform(F.split(text_col, "\n"), lambda line: F.struct(_key(line).alias("line"), F.length(line).alias("chars")))
+    keys = F.transform(F.split(text_col, "\n"), _key)
     lines = saved(
         docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
         .select(
             F.col(id_col).alias("doc"),
             F.xxhash64(F.coalesce(F.col(site_col).cast("string"), F.lit(""))).alias("site"),
-            F.inline(F.filter(split, lambda x: x["line"] != _key(F.lit("")))),
+            F.explode(F.filter(F.array_distinct(keys), lambda line: line != _key(F.lit("")))).alias("line"),
         )
     )
-    # Sent to the lines where it can be, so that no line's rows meet in one task.
-    shared = broadcast_if_small(spread_lines(lines.select("line", "site"), min_sites)).withColumn("shared", F.lit(True))
-    found = saved(
-        lines.join(shared, "line", "left")
+    shared = broadcast_if_small(spread_lines(lines.select("line", "site"), min_sites))
+    first = lines.join(shared, "line", "left_semi").groupBy("line").agg(F.min("doc").alias("keeper"))
+    found = (
+        join_spread(lines.select("doc", "line"), first, "line", "left")
         .groupBy("doc")
         .agg(
-            F.collect_set(F.when(F.col("shared"), F.struct("line", "site"))).alias("places"),
-            (F.sum(F.when(F.col("shared"), F.col("chars")).otherwise(0)) > F.sum("chars") * F.lit(max_removed_share)).alias("mostly"),
-            F.every(F.col("shared").isNotNull()).alias("whole"),
+            F.collect_set(F.when(F.col("keeper") != F.col("doc"), F.col("line"))).alias("lines"),
+            F.every(F.col("keeper").isNotNull()).alias("whole"),
         )
-        .where(F.size("places") > 0)
+        .where(~F.col("whole") & (F.size("lines") > 0)).drop("whole")
     )
-    # Lines that stand on many sites beside other content.
-    beside = spread_lines(found.where(~F.col("mostly")).select(F.inline("places")), min_sites)
-    beside = broadcast_if_small(beside).withColumn("beside", F.lit(True))
-    copied = F.size("copied") >= MIN_COPIED_LINES
-    mixed = (
-        found.where("mostly and not whole").select("doc", F.explode(F.array_distinct("places.line")).alias("line"))
-        .join(beside, "line", "left")
-        .groupBy("doc")
-        .agg(
-            F.collect_set(F.when(F.col("beside"), F.col("line"))).alias("lines"),
-            F.collect_set(F.when(F.col("beside").isNull(), F.col("line"))).alias("copied"),
-        )
-        .select("doc", F.when(copied, F.col("lines")).otherwise(F.concat("lines", "copied")).alias("lines"))
-    )
-    found = found.where(~F.col("mostly")).select("doc", F.array_distinct("places.line").alias("lines")).unionByName(mixed)
 
     rows = docs.select(F.col(id_col).alias("doc"), F.struct("*").alias("row"))
     text = F.col("row")[text_col]

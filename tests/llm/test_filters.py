@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
+from linetally.llm import common
 from linetally.llm.decontamination import contaminated_documents, without_contaminated
 from linetally.llm.line_dedup import remove_boilerplate
 
@@ -20,24 +25,44 @@ def test_lines_on_many_sites_are_removed(spark):
     found = remove_boilerplate(documents(spark, rows), min_sites=5)
     assert found.columns == ["doc_id", "text", "source", "lines", "removed_lines", "removed_chars"]
     got = {(r.doc_id, r.text, r.removed_lines) for r in found.collect()}
-    want = {(i, f"{body.format(i)}\n\nonly three sites", 1) for i in range(9)}
+    # The first document keeps the line.
+    want = {(0, rows[0][1], 0)} | {(i, f"{body.format(i)}\n\nonly three sites", 1) for i in range(1, 9)}
     want |= {(20 + i, f"{body.format(i)} too", 1) for i in range(2)}
-    # A text that would lose most of its characters is a copy and stays whole.
+    # One part of document 42 holds nothing else.
     want |= {(40, None, 0), (41, "", 0), (None, "Accept all cookies", 0), (42, "Accept all cookies", 0), (42, "kept\nfor sure", 0)}
     assert got == want
 
 
-def test_short_pages_lose_shared_lines_and_copied_pages_stay(spark):
-    banner = "We use cookies to make this site better for all of our visitors"
-    page = "First paragraph of an article that many sites print\nSecond paragraph of the article\nThird one"
-    rows = [(i, f"{banner}\nown {i}", f"s{i}") for i in range(6)]
-    rows += [(10 + i, f"{page}\nprinted by {i}", f"s{i}") for i in range(6)]
-    rows += [(20 + i, f"Imprint\n{'a longer text of its own ' * 5}{i}", f"s{i}") for i in range(6)]
-    rows += [(30, f"Imprint\n{page}\nprinted by me", "s1"), (31, page, "s2"), (32, "Imprint\nown", "s3")]
-    got = {r.doc_id: r.text for r in remove_boilerplate(documents(spark, rows)).collect()}
-    want = {i: f"own {i}" for i in range(6)} | {10 + i: f"{page}\nprinted by {i}" for i in range(6)}
-    want |= {20 + i: f"{'a longer text of its own ' * 5}{i}" for i in range(6)}
-    assert got == want | {30: f"{page}\nprinted by me", 31: page, 32: "own"}
+def without_shared_lines(rows, min_sites):
+    """What should be left of each text, by a plain count of every line's sites."""
+    sites, first = {}, {}
+    for doc, text, site in rows:
+        for line in {x.strip() for x in (text or "").split("\n")} - {""}:
+            sites.setdefault(line, set()).add(site or "")
+            first[line] = min(first.get(line, doc), doc)
+    shared = {line for line, where in sites.items() if len(where) >= min_sites}
+    for doc, text, _ in rows:
+        lines = (text or "").split("\n")
+        if text is None or all(x.strip() in shared for x in lines if x.strip()):
+            yield doc, text
+        else:
+            yield doc, "\n".join(x for x in lines if x.strip() not in shared or first[x.strip()] == doc)
+
+
+@pytest.mark.parametrize("max_rows", [500_000, 3])
+def test_random_pages_match_a_plain_count(spark, monkeypatch, max_rows):
+    """Also with tables that are too large to be sent whole."""
+    monkeypatch.setattr(common, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(common, "HOT_KEYS", 2)
+    rng = random.Random(12)
+    lines = ["", " ", "cookie", "cookie ", *(f"line {i}" for i in range(25))]
+    rows = [
+        (i, "\n".join(rng.choice(lines[: rng.randint(3, len(lines))]) for _ in range(rng.randint(1, 8))), rng.choice(["a", "b", "c", "d", "e", "f", None]))
+        for i in range(200)
+    ]
+    rows += [(200, None, "a"), (201, "cookie\n" * 30_000 + "the end", "b")]
+    found = remove_boilerplate(documents(spark, rows).repartition(3), min_sites=6)
+    assert sorted((r.doc_id, r.text) for r in found.collect() if r.text) == sorted(r for r in without_shared_lines(rows, 6) if r[1])
 
 
 def test_spread_is_exact_at_the_threshold(spark):
@@ -45,7 +70,7 @@ def test_spread_is_exact_at_the_threshold(spark):
     for sites, gone in ((39, 0), (40, 1), (41, 1)):
         rows = [(i, f"shared line\n{own} {i}", f"s{i % sites}") for i in range(sites * 3)]
         found = remove_boilerplate(documents(spark, rows), min_sites=40)
-        assert {r.removed_lines for r in found.collect()} == {gone}
+        assert {r.removed_lines for r in found.where("doc_id > 0").collect()} == {gone}
     assert remove_boilerplate(documents(spark, rows).where("false")).count() == 0
 
 
@@ -95,7 +120,7 @@ def test_copies_in_another_letter_case_are_found(spark):
 def test_copies_of_items_with_few_words_are_found(spark):
     texts = [
         "What is the capital of Peru", "12 + 7 = 19, 30 - 4 = 26, 8 * 3 = 24", "Anna, Ben, Carl, Dora, Emil, Frida, Georg, Hanna, Ida",
-        "小明有五个苹果和三个梨他一共有几个水果", "كم عدد التفاحات التي اشتراها أحمد من السوق صباح اليوم", "two words",
+        "小明有五个苹果和三个梨他一共有几个水果", "كم عدد التفاحات التي اشتراها أحمد من السوق صباح اليوم", "just five words of text",
     ]
     around = ["some text before {} and after", "其他的文字{}还有别的"]
     rows = [(10 * i + k, a.format(text), "s") for i, text in enumerate(texts) for k, a in enumerate(around)]
@@ -104,3 +129,12 @@ def test_copies_of_items_with_few_words_are_found(spark):
     items = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], SCHEMA_ITEMS)
     found = {(r.id, r.item, r.coverage, r.exact) for r in contaminated_documents(documents(spark, rows), items).collect()}
     assert found == {(10 * i + k, i, 1.0, True) for i in range(len(texts)) for k in range(2)}
+
+
+def test_very_short_items_match_whole_documents_only(spark):
+    items = ["the", "Yes", "on monday", "who is the king"]
+    texts = ["Yes, the shop on the corner opens on Monday", "the", "YES!", "On Monday.", "so who is the king", "who is the king?"]
+    docs = documents(spark, [(i, text, "s") for i, text in enumerate(texts)])
+    table = spark.createDataFrame([(i, text, 0) for i, text in enumerate(items)], SCHEMA_ITEMS)
+    assert {(r.id, r.item) for r in contaminated_documents(docs, table).collect()} == {(1, 0), (2, 1), (3, 2), (5, 3)}
+    assert sorted(r.doc_id for r in without_contaminated(docs, table).collect()) == [0, 4]
