@@ -92,10 +92,14 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def join_spread(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows`` joined with ``values``, which has one row for each ``key``, without hot tasks.
 
-    The rows of the ``HOT_KEYS`` most frequent keys stay where they are and
-    their values are sent to them. Only the other rows are shuffled by key.
-    ``rows`` is read several times and should be stored.
+    ``values`` is stored, and sent to all rows if it is small. Otherwise the
+    rows of the ``HOT_KEYS`` most frequent keys stay where they are and get
+    their values sent, and only the other rows are shuffled by key. ``rows``
+    is then read several times and should be stored.
     """
+    values = saved(values)
+    if values.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(values), key, how)
     top = saved(rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key))
     hot = rows.join(F.broadcast(top), key, "left_semi")
     near = F.broadcast(values.join(F.broadcast(top), key, "left_semi"))

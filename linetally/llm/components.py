@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.common import saved
+from linetally.llm.common import join_spread, saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node sends its larger
     neighbours to its smallest one, then its smaller neighbours. Each step is
-    a minimum per node (combined before the shuffle) joined back to the links,
-    so no task ever gathers a node's neighbours. The links are stored after
-    each round.
+    a minimum per node (combined before the shuffle) joined back to the links
+    where these lie, so no task ever gathers the neighbours of a node that has
+    many. The links are stored after each step.
     """
     left, right = (F.col(name) for name in links.columns)
     edges = saved(
@@ -32,9 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        links_up = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+        large = saved(join_spread(links_up, least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        moved = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        moved = join_spread(large, least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = saved(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         before, mark = mark, _mark(edges)
         if mark == before:

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.common import broadcast_if_small, saved
+from linetally.llm.common import broadcast_if_small, join_spread, saved, whole_cells
 from linetally.llm.components import connected_components
 from linetally.sources.tables import table_path
 
@@ -181,28 +181,15 @@ def _anchor_rows(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def _links(rows: DataFrame, max_bits: int) -> DataFrame:
-    def compare(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(parts)
+    def compare(table: pa.RecordBatch) -> pa.RecordBatch:
         cell = table.column("cell").to_numpy()
         nodes = table.column("node").to_numpy()
-        labels = linked_rows(cell, table.column("home").to_numpy(), table.column("fingerprint").to_numpy(), max_bits)
+        labels = linked_rows(cell, table.column("home").to_numpy(zero_copy_only=False), table.column("fingerprint").to_numpy(), max_bits)
         linked = np.flatnonzero(labels != np.arange(len(labels)))
         return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[labels[linked]])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by cell; the last cell of a batch may go on in the next one.
-        open_cell: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            cells = batch.column(0).to_numpy()
-            start = int(np.searchsorted(cells, cells[-1]))
-            if start or (open_cell and open_cell[-1].column(0)[0].as_py() != cells[0]):
-                yield compare([*open_cell, batch.slice(0, start)])
-                open_cell = []
-            open_cell.append(batch.slice(start))
-        if open_cell:
-            yield compare(open_cell)
+        yield from map(compare, whole_cells(batches))
 
     return rows.select("cell", "home", "node", "fingerprint").mapInArrow(run, "a long, b long")
 
@@ -255,7 +242,7 @@ def near_duplicates(
     )
     reached = connected_components(_links(cells, max_bits))
     groups = nodes.join(reached, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return prints.join(groups, "fingerprint").select("id", "fingerprint", "component")
+    return join_spread(prints, groups, "fingerprint").select("id", "fingerprint", "component")
 
 
 def distinct_documents(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
