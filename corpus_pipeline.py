@@ -17,12 +17,12 @@ from linetally.sources.tables import table_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or in none of the corpus's languages."""
+    """Drop documents without letters or in none of the corpus's languages, and fill in missing languages."""
     return language_id.documents_with_language(docs)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that stand on many sites from every document."""
+    """Drop lines that stand on many sites from every document but the first."""
     return line_dedup.remove_boilerplate(docs).select(*docs.columns)
 
 
@@ -37,7 +37,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into training windows."""
+    """Tokenize the documents and pack them into training windows, with their token ids."""
     return packing.packed_pieces(docs)
 
 
