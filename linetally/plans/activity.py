@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from linetally.operators import count_by_key, parse_access_log, parse_counts, sort_by_key, sum_by_key
 from linetally.plans.access import DAILY_ACCESS_COUNT_SQL, PARSED_ACCESS_LINES_SQL, calendar_date
 from linetally.plans.counts import PARSED_COUNT_LINES_SQL
-from linetally.sources import read_table
+from linetally.sources import new_folder, read_table
 
 # Lengths in days of the periods over which active users are counted.
 PERIODS = (1, 7, 30)
+# log2 of the most user names that a month's sketch holds.
+SKETCH_BITS = 17
 # Where the stored daily counts lie among the stored count tables.
 DAILY_COUNTS_PREFIX = "exports/daily_access/"
 
@@ -61,6 +63,14 @@ SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, mont
 FROM months JOIN cohorts USING (user_name) GROUP BY ALL ORDER BY ALL
 """
 
+MONTHLY_USER_OVERLAP_SQL = rf"""
+WITH months AS (SELECT DISTINCT user_name, strftime(day, '%Y-%m') AS month FROM ({LOGIN_DAYS_SQL})),
+names AS (SELECT DISTINCT month FROM months),
+shared AS (SELECT a.month AS month_a, b.month AS month_b, count(*) AS n FROM months a JOIN months b USING (user_name) GROUP BY ALL)
+SELECT a.month AS month_a, b.month AS month_b, coalesce(n, 0) AS shared_est
+FROM names a JOIN names b ON a.month < b.month LEFT JOIN shared s ON s.month_a = a.month AND s.month_b = b.month
+"""
+
 AUDIT_DAILY_COUNTS_SQL = rf"""
 SELECT coalesce(access_date, key) AS access_date, l.cnt AS log_cnt, s.cnt AS stored_cnt
 FROM ({DAILY_ACCESS_COUNT_SQL}) l
@@ -139,6 +149,34 @@ def login_retention(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     return counts.select(cohort.alias("cohort"), "months_after", "users").orderBy("cohort", "months_after")
 
 
+def monthly_users(lines: DataFrame, on_malformed: str = "fail", sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """``month, users``: a sketch of the distinct users who logged in during each month (``YYYY-MM``).
+
+    A sketch has at most ``2 ** sketch_bits`` hashes of user names, 8 bytes
+    each, and is exact below that number of users.
+    """
+    logins = login_days(lines, on_malformed)
+    return logins.groupBy(F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.theta_sketch_agg("user_name", sketch_bits).alias("users")
+    )
+
+
+def user_overlap(months: DataFrame) -> DataFrame:
+    """``month_a, month_b, shared_est``: how many users any two months share, from their sketches alone.
+
+    With the default size, the standard error is 0.3 % of the users of both months together.
+    """
+    # Each month is sent to every later one; the list of months is short.
+    names = months.agg(F.collect_set("month")).scalar()
+    later = F.filter(F.col("names"), lambda m: m > F.col("month_a"))
+    pairs = months.select(F.col("month").alias("month_a"), F.col("users").alias("a"), names.alias("names")).select(
+        "month_a", "a", F.explode(later).alias("month_b")
+    )
+    both = pairs.join(months.select(F.col("month").alias("month_b"), F.col("users").alias("b")), "month_b")
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    return both.select("month_a", "month_b", shared.alias("shared_est"))
+
+
 def audit_daily_counts(log_lines: DataFrame, count_lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """``access_date, log_cnt, stored_cnt`` of the dates whose stored count is not that of the log.
 
@@ -167,6 +205,13 @@ def login_retention_report(spark: SparkSession, folder: str, on_malformed: str =
     return login_retention(read_table(spark, folder, "access_log_lines"), on_malformed)
 
 
+def monthly_user_overlap_report(spark: SparkSession, folder: str, on_malformed: str = "drop") -> DataFrame:
+    """Users shared by any two months, from monthly sketches that are stored first."""
+    stored = new_folder(spark, "monthly-users")
+    monthly_users(read_table(spark, folder, "access_log_lines"), on_malformed).write.parquet(stored)
+    return user_overlap(spark.read.parquet(stored))
+
+
 def audit_daily_counts_report(spark: SparkSession, folder: str, on_malformed: str = "drop") -> DataFrame:
     """Audit of the count tables stored below ``DAILY_COUNTS_PREFIX``."""
     stored = read_table(spark, folder, "count_lines").where(F.col("path").startswith(DAILY_COUNTS_PREFIX))

@@ -14,12 +14,13 @@ from linetally.sources.sinks import (
     write_records,
     write_table,
 )
-from linetally.sources.tables import read_table, spread
+from linetally.sources.tables import new_folder, read_table, spread
 
 __all__ = [
     "LINE_SCHEMA",
     "key_value_lines",
     "land_raw_lines",
+    "new_folder",
     "read_line_tables",
     "read_table",
     "read_text_files",

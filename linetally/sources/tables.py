@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.sources.lines import LINE_SCHEMA
@@ -35,3 +38,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in LINE_TABLES:
         reader = reader.schema(LINE_SCHEMA)
     return reader.parquet(table_path(folder, name))
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that does not exist yet, below the session's checkpoint folder.
+
+    Tables that a job stores between its steps go there, where all executors
+    can read them. A local session without ``spark.checkpoint.dir`` gets a
+    temporary folder; on a cluster that is an error.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="run-")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

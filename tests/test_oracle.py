@@ -9,9 +9,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from linetally.plans import access, activity, climate, counts, extremes, keywords, quality, weather, words
+from linetally.plans import access, activity, climate, counts, events, extremes, keywords, phrases, quality, weather, words
 
-TABLES = ("text_lines", "access_log_lines", "count_lines", "weather_lines", "extreme_lines", "documents")
+TABLES = ("text_lines", "access_log_lines", "count_lines", "weather_lines", "extreme_lines", "documents", "events")
 
 CASES = {
     "word_count": (words.word_count_report, words.WORD_COUNT_SQL),
@@ -58,13 +58,20 @@ CASES = {
     "monthly_extremes": (climate.monthly_extremes_report, climate.MONTHLY_EXTREMES_SQL),
     "daily_observations": (climate.daily_observations_report, climate.DAILY_OBSERVATIONS_SQL),
     "file_keywords": (keywords.file_keywords_report, keywords.FILE_KEYWORDS_SQL),
+    "heat_waves": (climate.heat_waves_report, climate.HEAT_WAVES_SQL),
+    "monthly_user_overlap": (activity.monthly_user_overlap_report, activity.MONTHLY_USER_OVERLAP_SQL),
+    "purchase_attribution": (events.purchase_attribution_report, events.PURCHASE_ATTRIBUTION_SQL),
+    "event_sessions": (events.event_sessions_report, events.EVENT_SESSIONS_SQL),
+    "event_funnel": (events.event_funnel_report, events.EVENT_FUNNEL_SQL),
+    "phrase_search": (phrases.phrase_search_report, phrases.PHRASE_SEARCH_SQL),
     "duplicate_deliveries": (quality.duplicate_deliveries_report, quality.DUPLICATE_DELIVERIES_SQL),
 }
 
 # Reports whose rows come in a defined order.
 UNORDERED = {"pool_readings", "valid_readings", "tokenize_text", "parse_access_log", "parse_counts",
              "parse_observations", "parse_extremes", "export_key_values", "malformed_access_lines",
-             "daily_observations", "file_keywords", "malformed_count_lines", "malformed_observation_lines", "malformed_extreme_lines"}
+             "daily_observations", "file_keywords", "heat_waves", "monthly_user_overlap",
+             "purchase_attribution", "event_sessions", "phrase_search", "malformed_count_lines", "malformed_observation_lines", "malformed_extreme_lines"}
 
 
 def _normal(row):
@@ -101,3 +108,9 @@ def test_matches_reference_sql(spark, folder, duck, name):
     for row in got:
         for value in row:
             assert not (isinstance(value, float) and math.isnan(value))
+
+
+def test_collocations_match_reference_sql(spark, folder, duck):
+    got = {(r.first_word, r.second_word): (r.cnt, r.score) for r in phrases.collocations_report(spark, folder).collect()}
+    want = {(a, b): (n, pytest.approx(score, rel=1e-9)) for a, b, n, score in duck.execute(phrases.COLLOCATIONS_SQL).fetchall()}
+    assert got == want and got
