@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
+from itertools import pairwise
 from sys import getsizeof
 
 import numpy as np
@@ -36,7 +38,7 @@ TASK_BITS = 33  # below the task's number in a sequence id
 # Tokens packed at once.
 CHUNK_TOKENS = 1_000_000
 # Memory for tokenized words in each Python worker; longer words are not kept.
-CACHED_BYTES = 24_000_000
+CACHED_BYTES = 40_000_000
 CACHED_LETTERS = 64
 
 _ID = np.dtype("<u4")
@@ -64,7 +66,17 @@ def word_tokenizer(definition: str) -> Callable[[str | None], bytes]:
     free, seen = CACHED_BYTES, bytearray(_SEEN)
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, _ID).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_plain(texts: list[str]) -> list[bytes]:
+        """The same for words of letters, which are faster to tokenize as one text."""
+        whole = tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        numbers = np.array(whole.word_ids, np.int64)
+        cuts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) * 4 + 4).tolist(), 4 * len(numbers)]
+        if len(cuts) != len(texts) + 1:  # the tokenizer takes some words apart
+            return encode(texts)
+        ids = array("I", whole.ids).tobytes()
+        return [ids[a:b] for a, b in pairwise(cuts)]
 
     stops = dict(zip(("", ".", ","), encode(["", ".", ","])))
 
@@ -81,7 +93,10 @@ def word_tokenizer(definition: str) -> Callable[[str | None], bytes]:
                 parts.append((word, word, ""))
         found = {core: words.get(core) for _, core, _ in parts}
         missing = [core for core, ids in found.items() if ids is None]
-        found.update(zip(missing, encode(missing)))
+        plain = [core for core in missing if core.isalpha()]
+        found.update(zip(plain, encode_plain(plain) if plain else ()))
+        other = [core for core in missing if not core.isalpha()]
+        found.update(zip(other, encode(other) if other else ()))
         found.update([(word, found[core] + stops[stop]) for word, core, stop in parts])
         if free > 0:
             again = [word for word in found if len(word) <= CACHED_LETTERS and word not in words and seen[hash(word) % _SEEN]]
