@@ -38,12 +38,12 @@ TASK_BITS = 33  # below the task's number in a sequence id
 # Tokens packed at once.
 CHUNK_TOKENS = 1_000_000
 # Memory for tokenized words in each Python worker; longer words are not kept.
-CACHED_BYTES = 40_000_000
+CACHED_BYTES = 32_000_000
 CACHED_LETTERS = 64
 
 _ID = np.dtype("<u4")
 _ENTRY = 50  # bytes of a dictionary's entry
-_SEEN = 1 << 22  # marks for words that came up once
+_SEEN = 1 << 20  # marks for words that came up once
 
 
 @cache  # a Python worker keeps its words from task to task
@@ -266,6 +266,7 @@ def pack_documents(
         windows.extend(packer.pack())
         windows.extend(packer.finish())
         yield written()
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(
