@@ -83,21 +83,15 @@ def bought_together(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame
     baskets = _alike(items, "order", "item").where("order = first").select("order", F.col("alike").alias("weight"))
     items = _stored(items.join(baskets, "order"))  # order, item, weight
 
-    # The search starts from the empty set, which all orders hold. A set's last
-    # item is the one it was extended by, and `below` counts its parent's smaller ones.
-    held = items.select(F.lit(0).cast("long").alias("set"), "order").distinct()
-    counts = items.groupBy(F.lit(0).cast("long").alias("set"), "item").agg(F.sum("weight").alias("orders"))
+    # The first sets are single items. A set's last item is the one it was
+    # extended by, and `below` counts the smaller items of the set it came from.
+    sets = _stored(
+        items.groupBy("item").agg(F.sum("weight").alias("orders"))
+        .select(F.col("item").alias("set"), F.col("item").alias("last"), "orders", F.lit(0).alias("below"))
+    )
+    held = items.select(F.col("item").alias("set"), "order")
     found: list[DataFrame] = []
-    new = counts.select("set", "item", "orders", F.lit(0).alias("below"))
     while True:
-        new = _stored(new.withColumn("next", F.monotonically_increasing_id()))
-        if new.isEmpty():
-            break
-        held = _stored(
-            held.join(items, "order").join(new.select("set", "item", "next"), ["set", "item"])
-            .select(F.col("next").alias("set"), "order")
-        )
-        sets = new.select(F.col("next").alias("set"), F.col("item").alias("last"), "orders", "below")
         counts = _stored(
             held.join(items, "order").groupBy("set", "item").agg(F.sum("weight").alias("cnt")).where(F.col("cnt") >= min_orders)
         )
@@ -106,11 +100,19 @@ def bought_together(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame
         )
         closed = _stored(closures.where("size(filter(items, i -> i < last)) = below").drop("below"))
         found.append(closed.select(F.lit(len(found)).alias("round"), "set", "orders", "items"))
-        new = counts.join(closed, "set").where("item > last AND cnt < orders").select(
-            "set", "item", F.col("cnt").alias("orders"), F.expr("size(filter(items, i -> i < item))").alias("below")
+        longer = _stored(
+            counts.join(closed, "set").where("item > last AND cnt < orders").select(
+                "set", "item", F.col("cnt").alias("orders"), F.expr("size(filter(items, i -> i < item))").alias("below"),
+                F.monotonically_increasing_id().alias("next"),
+            )
+        )
+        if longer.isEmpty():
+            break
+        sets = longer.select(F.col("next").alias("set"), F.col("item").alias("last"), "orders", "below")
+        held = _stored(
+            held.join(items, "order").join(longer.select("set", "item", "next"), ["set", "item"])
+            .select(F.col("next").alias("set"), "order")
         )
-    if not found:
-        return lines.sparkSession.createDataFrame([], "parts array<bigint>, orders bigint")
     return (
         reduce(DataFrame.unionByName, found)
         .select("round", "set", "orders", F.explode("items").alias("item"))
