@@ -12,6 +12,10 @@ sets of the round before by one part, counts the parts of the orders that
 still match, and keeps an extension only if its closure adds no part smaller
 than the new one. So every closed set is found once, from one parent, and sets
 below the wanted number of orders are never extended.
+
+Counting needs memory for nearly every pair of parts of every order, so each
+step gets as many tasks as its rows need: more orders make more tasks, not
+larger ones.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from linetally.sources.tables import new_folder
 
 MIN_ORDERS = 2
 
+# Rows that one task joins or counts. A million counted pairs take about 150 MB.
+TASK_ROWS = 1_000_000
+
 # Reference SQL (DuckDB): whatever two orders share, and all intersections of that.
 BOUGHT_TOGETHER_SQL = rf"""
 WITH RECURSIVE lines AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_partkey IS NOT NULL),
@@ -41,27 +48,21 @@ GROUP BY s.parts HAVING count(*) >= {MIN_ORDERS}
 """
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df``, written once to the folder that all executors share."""
-    path = new_folder(df.sparkSession, "baskets")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _alike(pairs: DataFrame, key: str, other: str) -> DataFrame:
-    """``key, first, alike``: keys with equal sets of ``other`` share their smallest key as ``first``.
+def _alike(pairs: DataFrame, key: str, other: str, least: int = 1) -> DataFrame:
+    """``key, size, first, alike``: keys with equal sets of ``other`` share their smallest key as ``first``.
 
     Sets are compared by their size and 128 bits of hashes, which are combined
-    before the shuffle, so no set is gathered. ``alike`` is the number of such keys.
+    before the shuffle, so no set is gathered. ``alike`` is the number of such
+    keys. Keys with fewer than ``least`` of ``other`` are left out.
     """
     marks = pairs.groupBy(key).agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64(other)).alias("mark"),
         F.bit_xor(F.xxhash64(other, F.lit("second"))).alias("mark2"),
-    )
+    ).where(F.col("size") >= least)
     same = ["size", "mark", "mark2"]
     firsts = marks.groupBy(*same).agg(F.min(key).alias("first"), F.count("*").alias("alike"))
-    return marks.join(firsts, same).select(key, "first", "alike")
+    return marks.join(firsts, same).select(key, "size", "first", "alike")
 
 
 def bought_together(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
@@ -74,52 +75,82 @@ def bought_together(lines: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame
     """
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
-    pairs = lines.select(F.col("l_orderkey").alias("order"), F.col("l_partkey").cast("long").alias("part")).dropna().distinct()
-    frequent = pairs.groupBy("part").count().where(F.col("count") >= min_orders).select("part")
-    pairs = _stored(pairs.join(frequent, "part"))
-
-    parts = _stored(_alike(pairs, "part", "order").select("part", F.col("first").alias("item")))
-    items = _stored(pairs.join(parts.where("part = item"), "part").select("order", "item"))
-    baskets = _alike(items, "order", "item").where("order = first").select("order", F.col("alike").alias("weight"))
-    items = _stored(items.join(baskets, "order"))  # order, item, weight
+    spark = lines.sparkSession
+    # The number of tasks changes from step to step; the caller's session keeps its settings.
+    steps = spark.newSession()
+    steps.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    steps.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+
+    def tasks(rows: int) -> int:
+        return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+    def stored(df: DataFrame, rows: int, reader: SparkSession = steps) -> DataFrame:
+        """``df``, written once to the folder that all executors share, by tasks for ``rows`` rows."""
+        steps.conf.set("spark.sql.shuffle.partitions", str(tasks(rows)))
+        path = new_folder(spark, "baskets")
+        df.write.parquet(path)
+        return reader.read.schema(df.schema).parquet(path)
+
+    n = lines.count()
+    pairs = lines.select(F.col("l_orderkey").alias("order"), F.col("l_partkey").cast("long").alias("part")).dropna()
+    # Dealt out first: a task that reads a large piece of a file would else hold all its pairs.
+    pairs = stored(pairs.repartition(tasks(n), "order", "part").distinct(), n)
+
+    parts = stored(_alike(pairs, "part", "order", min_orders).select("part", F.col("first").alias("item")), n)
+    items = stored(pairs.join(parts.where("part = item"), "part").select("order", "item"), n)
+    baskets = _alike(items, "order", "item").where("order = first").select("order", "size", F.col("alike").alias("weight"))
+    items = stored(items.join(baskets, "order"), n)  # order, item, size (items of the order), weight
 
     # The first sets are single items. A set's last item is the one it was
     # extended by, and `below` counts the smaller items of the set it came from.
-    sets = _stored(
+    sets = stored(
         items.groupBy("item").agg(F.sum("weight").alias("orders"))
-        .select(F.col("item").alias("set"), F.col("item").alias("last"), "orders", F.lit(0).alias("below"))
+        .select(F.col("item").alias("set"), F.col("item").alias("last"), "orders", F.lit(0).alias("below")),
+        n,
     )
-    held = items.select(F.col("item").alias("set"), "order")
+    held = items.select(F.col("item").alias("set"), "order", "size")
+    items = items.select("order", "item", "weight")
     found: list[DataFrame] = []
     while True:
-        counts = _stored(
-            held.join(items, "order").groupBy("set", "item").agg(F.sum("weight").alias("cnt")).where(F.col("cnt") >= min_orders)
-        )
+        n_pairs = held.agg(F.sum("size")).first()[0] or 0
+        # More pairs than lines are made where both sides are dealt out by order, never beside a broadcast table.
+        together = held.join(items.hint("merge") if n_pairs > n else items, "order")
+        if not found:  # two single items are counted once, from the smaller one
+            together = together.where("item >= set")
+        counts = stored(together.groupBy("set", "item").agg(F.sum("weight").alias("cnt")).where(F.col("cnt") >= min_orders), max(n, n_pairs))
+        if not found:
+            counts = counts.union(counts.where("item > set").select("item", "set", "cnt"))
         closures = counts.join(sets, "set").where("cnt = orders").groupBy("set", "last", "orders", "below").agg(
             F.sort_array(F.collect_list("item")).alias("items")
         )
-        closed = _stored(closures.where("size(filter(items, i -> i < last)) = below").drop("below"))
+        n_counts = counts.count()
+        closed = stored(closures.where("size(filter(items, i -> i < last)) = below").drop("below"), n_counts)
         found.append(closed.select(F.lit(len(found)).alias("round"), "set", "orders", "items"))
-        longer = _stored(
+        longer = stored(
             counts.join(closed, "set").where("item > last AND cnt < orders").select(
                 "set", "item", F.col("cnt").alias("orders"), F.expr("size(filter(items, i -> i < item))").alias("below"),
                 F.monotonically_increasing_id().alias("next"),
-            )
+            ),
+            n_counts,
         )
         if longer.isEmpty():
             break
         sets = longer.select(F.col("next").alias("set"), F.col("item").alias("last"), "orders", "below")
-        held = _stored(
-            held.join(items, "order").join(longer.select("set", "item", "next"), ["set", "item"])
-            .select(F.col("next").alias("set"), "order")
+        held = stored(
+            held.join(longer, "set", "left_semi").join(items, "order").join(longer.select("set", "item", "next"), ["set", "item"])
+            .select(F.col("next").alias("set"), "order", "size"),
+            max(n, n_pairs),
         )
-    return (
-        reduce(DataFrame.unionByName, found)
-        .select("round", "set", "orders", F.explode("items").alias("item"))
+    closed = reduce(DataFrame.unionByName, found)
+    n_items = closed.agg(F.sum(F.size("items"))).first()[0] or 0
+    return stored(
+        closed.select("round", "set", "orders", F.explode("items").alias("item"))
         .join(parts, "item")
         .groupBy("round", "set", "orders").agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .where(F.size("parts") >= 2)
-        .select("parts", "orders")
+        .select("parts", "orders"),
+        n_items,
+        reader=spark,
     )
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import uuid
 from collections import defaultdict
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from linetally.plans import baskets
@@ -55,6 +57,21 @@ def test_nothing_in_common(spark):
     assert found(baskets.bought_together(table.where("false"))) == {}
 
 
+def test_more_orders_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    # Made-up orders, each of them twice, so every pair of parts of an order is counted and stored.
+    rng = random.Random(5)
+    orders = [rng.sample(range(3000), 5) for _ in range(1000)]
+    table = spark.createDataFrame([(2 * i + j, part) for i, parts in enumerate(orders) for part in parts for j in (0, 1)], SCHEMA)
+    monkeypatch.setattr(baskets, "TASK_ROWS", 500, raising=False)
+    monkeypatch.setattr(baskets, "new_folder", lambda spark, name: str(tmp_path / uuid.uuid4().hex))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    sets = found(baskets.bought_together(table))
+    assert all(sets[tuple(sorted(parts))] >= 2 for parts in orders)
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*.parquet")]
+    assert sum(written) > 50_000 and max(written) < 1500
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
